@@ -1,21 +1,34 @@
 """K-means and PCA on a few numeric columns, distributed.
 
-Fitting uses MLlib (k-means|| seeding, one distributed pass per Lloyd
-iteration, centres broadcast). Only k-row model metadata (centres, a 6×6
-covariance matrix) ever reaches the driver.
+K-means runs many fits at once: every (k, start) pair of a sweep shares each
+pass over the data. A pass is one ``mapInPandas`` stage in which every task
+assigns its rows to the nearest centre of every fit with numpy and emits only
+per-centre partial sums (count, coordinate sums, squared distances); a
+groupBy adds the partials, so the shuffle and the driver see at most
+(fits x k) rows whatever the data size. Seeding is k-means++ done the same
+way: one pass per centre picks, for every fit at once, a row with
+probability proportional to its squared distance to the chosen centres
+(weighted sampling by largest ``log(u) / w``).
+
+Lloyd passes repeat until no centre moves, so the result is a fixed point:
+each row's centre is its nearest one and each centre is the mean of its
+rows. Only centres and a 6x6 covariance matrix ever reach the driver.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -38,86 +51,237 @@ def nearest_centre(cols: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*dists))["j"]
 
 
-def best_kmeans(vectors: DataFrame, k: int, n_init: int, max_iter: int,
-                seed: int, features: str = "features"):
-    """Fit ``n_init`` k-means models with different seeds; return the model
-    with the lowest within-cluster sum of squares."""
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6,
-                       featuresCol=features, initMode="k-means||").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best[0]
-
-
-def lloyd_refine(df: DataFrame, cols: Sequence[str], centres: np.ndarray,
-                 max_iter: int = 100) -> np.ndarray:
-    """Lloyd iterations until no centre moves: afterwards every row's centre
-    is its nearest one and each centre is the mean of its rows. Each round
-    is one aggregate pass returning k rows."""
-    centres = np.asarray(centres, dtype=float)
-    for _ in range(max_iter):
-        means = (df.select(nearest_centre(cols, centres).alias("__c"), *cols)
-                 .groupBy("__c").agg(*[F.avg(c).alias(c) for c in cols])
+def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of rows ``x`` (n x d) to ``centres`` (k x d)."""
+    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _partial_sums(fits: dict[int, np.ndarray], cols: Sequence[str]):
+    """Task function: per fit and centre, row count, coordinate sums and
+    the sum of squared distances of the rows assigned to it."""
+    d = len(cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = {m: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros(len(c)))
+               for m, c in fits.items()}
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            for m, centres in fits.items():
+                dist = _sq_dists(x, centres)
+                a = dist.argmin(axis=1)
+                n, s, e = acc[m]
+                n += np.bincount(a, minlength=len(centres))
+                e += np.bincount(a, weights=dist[np.arange(len(x)), a],
+                                 minlength=len(centres))
+                for j in range(d):
+                    s[:, j] += np.bincount(a, weights=x[:, j],
+                                           minlength=len(centres))
+        rows = [(m, j, int(n[j]), float(e[j]), *map(float, s[j]))
+                for m, (n, s, e) in acc.items() for j in range(len(n))
+                if n[j] > 0]
+        yield pd.DataFrame(rows, columns=["m", "j", "n", "sse",
+                                          *[f"s{i}" for i in range(d)]])
+    return run
+
+
+def _weighted_pick(fits: dict[int, np.ndarray], cols: Sequence[str],
+                   seed: int, step: int):
+    """Task function: per fit, this task's candidate row for the next
+    k-means++ centre with its sampling key ``log(u) / D^2``. A fit with no
+    centre yet samples uniformly."""
+    d = len(cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        best = {m: (-np.inf, None) for m in fits}
+        for b, pdf in enumerate(batches):
+            x = pdf[list(cols)].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            for m, centres in fits.items():
+                rng = np.random.default_rng([seed, m, step, part, b])
+                logu = np.log(rng.random(len(x)) + 1e-300)
+                if len(centres) == 0:
+                    key = logu
+                else:
+                    w = _sq_dists(x, centres).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(w > 0, logu / np.where(w > 0, w, 1.0),
+                                       -np.inf)
+                i = int(np.argmax(key))
+                if key[i] > best[m][0]:
+                    best[m] = (float(key[i]), x[i])
+        rows = [(m, key, *map(float, p)) for m, (key, p) in best.items()
+                if p is not None]
+        yield pd.DataFrame(rows, columns=["m", "key",
+                                          *[f"x{i}" for i in range(d)]])
+    return run
+
+
+def _seed_centres(work: DataFrame, cols: Sequence[str],
+                  ks: dict[int, int], seed: int) -> dict[int, np.ndarray]:
+    """k-means++ seeding for every fit ``m`` (with ``ks[m]`` centres), one
+    distributed pass per centre index."""
+    d = len(cols)
+    out_schema = T.StructType(
+        [T.StructField("m", T.IntegerType()), T.StructField("key", T.DoubleType())]
+        + [T.StructField(f"x{i}", T.DoubleType()) for i in range(d)])
+    centres = {m: np.zeros((0, d)) for m in ks}
+    for step in range(max(ks.values())):
+        active = {m: c for m, c in centres.items() if len(c) < ks[m]}
+        picks = (work.mapInPandas(_weighted_pick(active, cols, seed, step),
+                                  out_schema)
+                 .groupBy("m")
+                 .agg(F.max_by(F.array(*[f"x{i}" for i in range(d)]),
+                               "key").alias("x"))
                  .collect())
-        new = centres.copy()
-        for row in means:
-            new[row["__c"]] = [row[c] for c in cols]
-        if np.allclose(new, centres, rtol=0.0, atol=1e-12):
-            return new
-        centres = new
+        for r in picks:
+            centres[r["m"]] = np.vstack([centres[r["m"]], np.array(r["x"])])
+        for m in active:
+            while len(centres[m]) <= step:
+                # Fewer distinct rows than centres: repeat the last centre.
+                centres[m] = np.vstack([centres[m], centres[m][-1:]])
     return centres
 
 
-def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int, n_init: int = 10,
-                  max_iter: int = 300, seed: int = 42
+def _lloyd_pass(work: DataFrame, cols: Sequence[str],
+                fits: dict[int, np.ndarray]) -> dict[int, dict]:
+    d = len(cols)
+    schema = T.StructType(
+        [T.StructField("m", T.IntegerType()), T.StructField("j", T.IntegerType()),
+         T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType())]
+        + [T.StructField(f"s{i}", T.DoubleType()) for i in range(d)])
+    rows = (work.mapInPandas(_partial_sums(fits, cols), schema)
+            .groupBy("m", "j")
+            .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                 *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
+            .collect())
+    stats = {m: {"n": np.zeros(len(c)), "sum": np.zeros((len(c), d)),
+                 "sse": 0.0} for m, c in fits.items()}
+    for r in rows:
+        st = stats[r["m"]]
+        st["n"][r["j"]] = r["n"]
+        st["sum"][r["j"]] = [r[f"s{i}"] for i in range(d)]
+        st["sse"] += r["sse"]
+    return stats
+
+
+def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
+                n_init: int, seed: int = 42, max_iter: int = 300,
+                tol: float = 0.0) -> list[dict]:
+    """Fit ``n_init`` k-means starts for every k in ``ks``, all sharing
+    each data pass. ``work`` should be cached by the caller.
+
+    With ``tol == 0`` a fit stops only at an exact fixed point. A positive
+    ``tol`` stops it once the summed squared shift of its centres is at most
+    ``tol`` (on standardised features this is the usual relative tolerance,
+    since every feature has unit variance); its size and within-cluster sum
+    then belong to the assignment to the centres it stopped at.
+
+    Returns one dict per fit: ``k``, ``start``, ``centres`` (k x d),
+    ``sizes`` and ``sse`` (within-cluster sum of squares at the fixed
+    point, or after ``max_iter`` passes).
+    """
+    specs = [(k, s) for k in ks for s in range(n_init)]
+    ks_of = {m: k for m, (k, _) in enumerate(specs)}
+    centres = _seed_centres(work, cols, ks_of, seed)
+    done: dict[int, dict] = {}
+    active = dict(centres)
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _lloyd_pass(work, cols, active)
+        nxt = {}
+        for m, c in active.items():
+            st = stats[m]
+            new = c.copy()
+            filled = st["n"] > 0
+            new[filled] = st["sum"][filled] / st["n"][filled][:, None]
+            shift = float(((new - c) ** 2).sum())
+            if (shift <= tol if tol > 0
+                    else np.allclose(new, c, rtol=0.0, atol=1e-12)):
+                done[m] = {"centres": c, "sizes": st["n"], "sse": st["sse"]}
+            else:
+                nxt[m] = new
+        active = nxt
+    if active:
+        log.warning("%d k-means fits stopped at %d passes before settling",
+                    len(active), max_iter)
+        stats = _lloyd_pass(work, cols, active)
+        for m, c in active.items():
+            done[m] = {"centres": c, "sizes": stats[m]["n"],
+                       "sse": stats[m]["sse"]}
+    return [{"k": specs[m][0], "start": specs[m][1], **done[m]}
+            for m in range(len(specs))]
+
+
+def best_by_k(fits: list[dict]) -> dict[int, dict]:
+    """Lowest within-cluster sum of squares per k."""
+    best: dict[int, dict] = {}
+    for f in fits:
+        if f["k"] not in best or f["sse"] < best[f["k"]]["sse"]:
+            best[f["k"]] = f
+    return best
+
+
+def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
+                  n_init: int = 10, max_iter: int = 300, seed: int = 42
                   ) -> tuple[DataFrame, np.ndarray]:
     """Cluster rows of ``df`` on ``cols``: returns ``df`` with a ``cluster``
-    column and the k×len(cols) centre matrix (Lloyd fixed point)."""
-    vec = assemble(df.select(*cols), cols).select("features").persist()
+    column and the k x len(cols) centre matrix (Lloyd fixed point, best of
+    ``n_init`` starts).
+
+    The feature columns are cached while fitting, so each pass reads them
+    from memory instead of re-running the plan that produced them.
+    """
+    work = df.select(*cols).persist()
     try:
-        model = best_kmeans(vec, k, n_init, max_iter, seed)
-        centres = np.array(model.clusterCenters())
+        fit = best_by_k(kmeans_fits(work, cols, [k], n_init, seed,
+                                    max_iter))[k]
     finally:
-        vec.unpersist()
-    centres = lloyd_refine(df, cols, centres)
-    sizes = df.select(nearest_centre(cols, centres).alias("c")) \
-        .groupBy("c").count().collect()
-    if len(sizes) < k:
-        log.warning("k-means left %d of %d clusters empty", k - len(sizes), k)
-    return df.withColumn("cluster", nearest_centre(cols, centres)), centres
+        work.unpersist()
+    empty = int((fit["sizes"] == 0).sum())
+    if empty:
+        log.warning("k-means left %d of %d clusters empty", empty, k)
+    return df.withColumn("cluster", nearest_centre(cols, fit["centres"])), \
+        fit["centres"]
 
 
 def inertia_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                 n_init: int = 5, max_iter: int = 200, seed: int = 42
-                 ) -> list[tuple[int, float]]:
+                 n_init: int = 5, max_iter: int = 300, seed: int = 42,
+                 tol: float = 1e-4) -> list[tuple[int, float]]:
     """Best within-cluster sum of squares for each k."""
-    vec = assemble(df.select(*cols), cols).select("features").persist()
+    work = df.select(*cols).persist()
     try:
-        return [(k, float(best_kmeans(vec, k, n_init, max_iter, seed)
-                          .summary.trainingCost)) for k in ks]
+        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, max_iter,
+                                     tol))
     finally:
-        vec.unpersist()
+        work.unpersist()
+    return [(k, float(best[k]["sse"])) for k in ks]
 
 
 def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                    n_init: int = 1, max_iter: int = 200, seed: int = 42
-                    ) -> list[tuple[int, float]]:
-    """Mean silhouette (squared Euclidean) of the best k-means model per k.
+                    n_init: int = 5, max_iter: int = 300, seed: int = 42,
+                    tol: float = 1e-4) -> list[tuple[int, float]]:
+    """Mean silhouette (squared Euclidean) of the best k-means fit per k.
 
     MLlib's evaluator computes this silhouette exactly in one linear pass
     from per-cluster sums (the mean squared distance to a cluster follows
     from its size, centroid and sum of squared norms), so every row is
     scored and no pair of rows is ever formed.
     """
-    vec = assemble(df.select(*cols), cols).select("features").persist()
+    work = df.select(*cols).persist()
     try:
+        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, max_iter,
+                                     tol))
+        vec = assemble(work, cols).select(*cols, "features")
         out = []
         for k in ks:
-            model = best_kmeans(vec, k, n_init, max_iter, seed)
-            pred = model.transform(vec)
+            pred = vec.withColumn("prediction",
+                                  nearest_centre(cols, best[k]["centres"]))
             score = ClusteringEvaluator(
                 featuresCol="features", predictionCol="prediction",
                 metricName="silhouette",
@@ -125,7 +289,7 @@ def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
             out.append((k, float(score)))
         return out
     finally:
-        vec.unpersist()
+        work.unpersist()
 
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -151,3 +315,8 @@ def principal_components(cov: np.ndarray, n: int
         if vecs[np.argmax(np.abs(vecs[:, i])), i] < 0:
             vecs[:, i] = -vecs[:, i]
     return vals, vecs[:, :n]
+
+
+# Task functions are shipped by value so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -137,7 +137,7 @@ def kmeans_elbow(orders: DataFrame, ks=ELBOW_KS, n_init: int = 5,
                                  "k int, inertia double")
 
 
-def silhouette_scan(orders: DataFrame, ks=SILHOUETTE_KS, n_init: int = 1,
+def silhouette_scan(orders: DataFrame, ks=SILHOUETTE_KS, n_init: int = 5,
                     seed: int = 42) -> DataFrame:
     """Silhouette per k over all segment rows; best_k marks the maximum."""
     scaled = feature_scaling(segment_features(orders))
