@@ -18,6 +18,54 @@ from orderlens.plans.measures import (HIGH_RATING, avg_r, count_where,
                                       revenue_m, rows, slow, when_flag)
 from orderlens.plans.orders import orders_from
 
+# Reference SQL (DuckDB, raw tables as views) for the company-level KPIs.
+# It restates the cleaning steps these KPIs depend on: the earliest load of
+# each order, the brand trimmed of blanks and tabs and mapped through the
+# alias table, and delivery time filled with its median and rounded.
+CLEAN_ORDER_CTE_SQL = """
+WITH kept AS (
+    SELECT * FROM order_feed
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
+), conformed AS (
+    SELECT coalesce(b.company, trim(k.company, ' ' || chr(9))) AS company,
+           k.payment_method,
+           round(coalesce(k.delivery_time_min,
+                          (SELECT median(delivery_time_min) FROM kept)), 2)
+               AS delivery_time_min
+    FROM kept k
+    LEFT JOIN brand_alias b ON b.raw_name = trim(k.company, ' ' || chr(9))
+)
+"""
+
+COMPANY_ROW_COUNTS_SQL = CLEAN_ORDER_CTE_SQL + """
+SELECT company, count(*) AS total_orders FROM conformed GROUP BY company
+"""
+
+MARKET_SHARE_SQL = CLEAN_ORDER_CTE_SQL + """
+SELECT company, count(*) AS total_orders,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS market_share_pct
+FROM conformed GROUP BY company
+"""
+
+PAYMENT_MIX_SQL = CLEAN_ORDER_CTE_SQL + """
+SELECT company, payment_method, count(*) AS orders,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY company), 2)
+           AS pct_of_company
+FROM conformed GROUP BY company, payment_method
+"""
+
+DELIVERY_KPIS_SQL = CLEAN_ORDER_CTE_SQL + """
+SELECT company, count(*) AS total_orders,
+       round(avg(delivery_time_min), 2) AS avg_delivery_min,
+       round(quantile_cont(delivery_time_min, 0.5), 2) AS p50_delivery_min,
+       round(quantile_cont(delivery_time_min, 0.9), 2) AS p90_delivery_min,
+       count(*) FILTER (WHERE delivery_time_min > 30) AS slow_orders,
+       round(100.0 * count(*) FILTER (WHERE delivery_time_min > 30)
+             / count(*), 2) AS slow_order_pct
+FROM conformed GROUP BY company
+"""
+
+
 def known_city() -> F.Column:
     return F.col("city") != "Unknown"
 
