@@ -241,29 +241,40 @@ def margin_scenarios_expected(orders: DataFrame) -> DataFrame:
         mean_exact(F.col("distance_km")).alias("km"),
         (F.sum("is_discounted").cast(T.DecimalType(20, 0))
          / rows().cast(T.DecimalType(13, 0))).alias("rate"))
-    specs = []
-    for sc in SCENARIOS:
-        r = F.col("rate") if sc.discount_cut is None else F.greatest(
-            F.lit(0).cast(T.DecimalType(3, 2)),
-            F.col("rate") - F.lit(str(sc.discount_cut)).cast(T.DecimalType(3, 2)))
-        specs.append((F.lit(sc.name), _d(sc.aov_mult), r, sc.cost_per_km))
-    for rr in GRID_DISCOUNT_RATES:
-        for c in GRID_COSTS_PER_KM:
-            specs.append((F.lit("grid"), _d(1),
-                          F.lit(rr / 100).cast(T.DecimalType(3, 2)), c))
-    cells = []
-    for name, m, r, c in specs:
-        value = F.col("aov") * m
-        per_order = value * (1 - _d(OPS_COST_PCT) - _d(DISCOUNT_VALUE_PCT) * r) \
-            - F.col("km") * _d(c)
-        cells.append(F.struct(
-            name.alias("scenario"),
-            half_up(r * 100, 2).alias("discount_rate_pct"),
-            F.lit(c).alias("cost_per_km"),
-            half_up(per_order, 2).alias("margin_per_order"),
-            half_up(F.when(value != 0, per_order * 100 / value), 2)
-            .alias("margin_pct")))
-    return agg.select("company", F.inline(F.array(*cells)))
+    # One parameter row per scenario and grid cell: order value multiplier,
+    # a fixed discount rate (grid) or a cut to the company's own rate, and
+    # the delivery cost per km. Inlined per company, so the formula below
+    # is written once and stays small enough for generated code.
+    rate_t = T.DecimalType(3, 2)
+
+    def param(name, mult, fixed_rate, cut, cost):
+        return F.struct(
+            F.lit(name).alias("scenario"), _d(mult).alias("m"),
+            F.lit(fixed_rate).cast(rate_t).alias("fixed_rate"),
+            F.lit(cut).cast(rate_t).alias("cut"),
+            F.lit(cost).cast("int").alias("cost_per_km"))
+
+    params = [param(sc.name, sc.aov_mult, None,
+                    None if sc.discount_cut is None else str(sc.discount_cut),
+                    sc.cost_per_km) for sc in SCENARIOS]
+    params += [param("grid", 1, str(rr / 100), None, c)
+               for rr in GRID_DISCOUNT_RATES for c in GRID_COSTS_PER_KM]
+    cells = agg.select("company", "aov", "km", "rate",
+                       F.inline(F.array(*params)))
+    r = (F.when(F.col("fixed_rate").isNotNull(), F.col("fixed_rate"))
+         .when(F.col("cut").isNotNull(),
+               F.greatest(F.lit(0).cast(rate_t), F.col("rate") - F.col("cut")))
+         .otherwise(F.col("rate")))
+    value = F.col("aov") * F.col("m")
+    per_order = value * (1 - _d(OPS_COST_PCT) - _d(DISCOUNT_VALUE_PCT) * r) \
+        - F.col("km") * F.col("cost_per_km").cast(T.DecimalType(10, 4))
+    return cells.select(
+        "company", "scenario",
+        half_up(r * 100, 2).alias("discount_rate_pct"),
+        "cost_per_km",
+        half_up(per_order, 2).alias("margin_per_order"),
+        half_up(F.when(value != 0, per_order * 100 / value), 2)
+        .alias("margin_pct"))
 
 
 def revenue_baseline(orders: DataFrame) -> DataFrame:
