@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 # Grid cell sizes in degrees, finest first.
-DEFAULT_LEVELS = (1.0, 8.0)
+DEFAULT_LEVELS = (1.0, 8.0, 45.0)
 
 
 def _cell(col: Column, size: float) -> Column:
