@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_corpus
@@ -236,15 +237,18 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
+def _is_clean(index: Broadcast) -> Callable[[str], Column]:
+    """Function that tells of a text column whether no item is in it."""
+    @F.pandas_udf("boolean")
+    def clean(text: pd.Series) -> pd.Series:
+        return pd.Series([not x for x in index.value.search(list(text))])
+    return clean
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no item was found."""
     for index in indexes(items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        @F.pandas_udf("boolean")
-        def clean(text: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([not x for x in shared.value.search(list(text))])
-
+        clean = _is_clean(docs.sparkSession.sparkContext.broadcast(index))
         docs = docs.where(clean("text"))
     return docs
 
