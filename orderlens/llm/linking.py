@@ -42,15 +42,20 @@ def classes(links: DataFrame) -> DataFrame:
         F.col("a").alias("node"), F.col("b").alias("label"))
 
 
-def settle(shared: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Labels of the nodes that ``check`` links, among those that share a band.
+Linker = Callable[[DataFrame], DataFrame]
+
+
+def settle(shared: DataFrame, check: Linker, compare: Linker) -> DataFrame:
+    """Labels of the nodes that are linked, among those that share a band.
 
     ``shared`` is a stored table of band, node and centre, a node of the same
-    band. ``check`` takes pairs (a, b) and returns those that are linked. First
-    all nodes are compared with their centres, which joins up most of a large
-    group. Then nodes that meet in a band and are still in different classes are
-    compared, but for those that the band's largest class holds already. So each
-    link between two classes is tried.
+    band. First ``check`` takes pairs (a, b) of each node and its centres, which
+    joins up most of a large group, and returns those that are linked. Where
+    nodes of different classes still share a band, the band's largest class is
+    its ``main`` one, and ``compare`` takes rows of main, node and inside (whether
+    the node is in that class). It returns the links between the nodes outside
+    and all nodes with the same main class. So every link that joins two classes
+    is tried, and none within a class.
     """
     pairs = staged(shared.where("node <> centre").select(
         F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
@@ -61,14 +66,8 @@ def settle(shared: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFr
     largest = placed.groupBy("band", "label").count().groupBy("band").agg(
         F.count("*").alias("labels"), F.max(F.struct("count", "label")).alias("most")) \
         .where("labels > 1").select("band", F.col("most.label").alias("main"))
-    apart = staged(placed.join(largest, "band"), "unsettled")
-    few = apart.where("label <> main").select(
-        "band", F.col("node").alias("a"), F.col("label").alias("own"))
-    rest = staged(
-        few.join(apart, "band")
-        .where((F.col("own") != F.col("label"))
-               & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("node"))))
-        .select("a", F.col("node").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    more = staged(check(rest), "verified")
+    apart = staged(placed.join(largest, "band").select(
+        "main", "node", (F.col("label") == F.col("main")).alias("inside"))
+        .distinct(), "unsettled")
+    more = staged(compare(apart), "verified")
     return labels if more.isEmpty() else classes(links.union(more))

@@ -12,8 +12,9 @@ twenty million times. Candidates whose registers, corrected for chance matches,
 suggest enough similarity are verified on the full sets.
 
 Groups of copies are not expanded into pairs. Equal sets count once. In each
-band the texts are first compared with one of them, and only texts that this
-leaves in different classes are then compared with each other.
+band the texts are first compared with one of them. Texts that this leaves
+outside the largest class of their band are then compared with that class, in
+blocks of texts that meet in one task.
 
 A text without words is linked with nothing, and one with fewer than ``n`` words
 is its whole sequence. Rows may repeat; a null id is never the smallest.
@@ -41,7 +42,7 @@ LEAST_PERCENT = 80
 CHANCE = 2.0 ** -MANTISSA / 3
 #: Six standard deviations of the estimate at the least similarity.
 MARGIN = 6 * (0.8 * 0.2 / REGISTERS) ** 0.5
-#: Texts compared with one centre in the same task.
+#: Texts compared with one centre, or side of a block, in the same task.
 MEMBERS = 256
 #: Words whose hashes a task keeps; others are hashed each time.
 MOST_KEPT = 300_000
@@ -195,6 +196,64 @@ def verify(pairs: DataFrame, texts: DataFrame, n: int,
         .mapInPandas(compare, "a long, b long")
 
 
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """main, x, y, node and query: the nodes of each class in square blocks.
+
+    Side x of a block are nodes outside the class (queries), side y all nodes,
+    so each query meets each node in one block.
+    """
+    number = lambda n: F.pmod(F.xxhash64("node"), F.greatest(F.ceil(
+        F.col(n) / MEMBERS), F.lit(1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(
+        F.col(n) / MEMBERS), F.lit(1)) - 1))
+    sizes = nodes.groupBy("main").agg(
+        F.count_if(~F.col("inside")).alias("outside"), F.count("*").alias("all"))
+    sized = nodes.join(sizes, "main")
+    queries = sized.where("not inside").select(
+        "main", number("outside").alias("x"), every("all").alias("y"), "node",
+        F.lit(True).alias("query"))
+    return queries.union(sized.select(
+        "main", every("outside").alias("x"), number("all").alias("y"), "node",
+        F.lit(False)))
+
+
+def compare_blocks(nodes: DataFrame, texts: DataFrame, n: int,
+                   percent: int = LEAST_PERCENT) -> DataFrame:
+    """Links (a, b) between nodes outside a class and all with the same main."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, queries, index = None, [], None
+        for batch in batches:
+            held = []
+            for x in batch.itertuples(index=False):
+                if (x.main, x.x, x.y) != block:
+                    block, queries, index = (x.main, x.x, x.y), [], None
+                runs = shingles(x.text, n)
+                if x.query:
+                    queries.append((x.node, runs))
+                    continue
+                if index is None:
+                    every = np.concatenate([r for _, r in queries])
+                    sizes = np.array([len(r) for _, r in queries])
+                    order = np.argsort(every)
+                    index = every[order], np.repeat(
+                        np.arange(len(queries)), sizes)[order]
+                first, last = (np.searchsorted(index[0], runs, side)
+                               for side in ("left", "right"))
+                found = last - first
+                at = np.repeat(last - np.cumsum(found), found) \
+                    + np.arange(found.sum())
+                both = np.bincount(index[1][at], minlength=len(queries))
+                close = 100 * both >= percent * (sizes + len(runs) - both)
+                held += [(queries[k][0], x.node) for k in np.flatnonzero(close)
+                         if queries[k][0] != x.node]
+            yield pd.DataFrame(held, columns=["a", "b"], dtype="int64")
+
+    return _blocks(nodes).join(texts.select("node", "text"), "node") \
+        .repartition("main", "x", "y") \
+        .sortWithinPartitions("main", "x", "y", F.desc("query")) \
+        .mapInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5,
                     percent: int = LEAST_PERCENT) -> DataFrame:
     """Class of each document: id, n_shingles, ``first`` (smallest id in it).
@@ -223,7 +282,8 @@ def near_duplicates(docs: DataFrame, n: int = 5,
         .join(needed, F.col("own").eqNullSafe(F.col("id"))
               & (F.col("key") == F.col("text_key")))
         .select("node", "registers", "text"), "candidate-texts")
-    labels = settle(shared, lambda pairs: verify(pairs, texts, n, percent))
+    labels = settle(shared, lambda pairs: verify(pairs, texts, n, percent),
+                    lambda nodes: compare_blocks(nodes, texts, n, percent))
 
     group = F.coalesce("label", "node")
     members = made.join(labels, "node", "left").select(
