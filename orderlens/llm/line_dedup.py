@@ -68,9 +68,11 @@ def signatures(docs: DataFrame) -> DataFrame:
         _runs(F.col("words")), lambda run: F.shiftleft(
             F.get(ranks, F.pmod(run, F.lit(BUCKETS)).cast("int")).cast("long"), 48)
         .bitwiseOR(F.shiftrightunsigned(run, 16)))).alias("runs"))
-    return ordered.where(F.size("runs") > 0).select(
-        *PLACE, F.xxhash64("runs").alias("node"), F.size("runs").alias("size"),
-        F.slice("runs", F.lit(1), _prefix_size(F.size("runs"))).alias("prefix"))
+    size = F.size("runs")
+    return ordered.select(
+        *PLACE, F.when(size > 0, F.xxhash64("runs")).alias("digest"),
+        size.alias("size"), F.slice("runs", F.lit(1), _prefix_size(size))
+        .alias("prefix"))
 
 
 def _may_match(pairs: DataFrame) -> DataFrame:
@@ -86,11 +88,13 @@ def _may_match(pairs: DataFrame) -> DataFrame:
 def line_classes(docs: DataFrame) -> DataFrame:
     """Place of each compared line, and ``first``: the place of the first line
     that matches connect it with."""
-    lines = staged(signatures(docs), "lines")
+    lines = staged(signatures(docs), "lines").where("digest is not null")
     place = F.struct(*PLACE)
-    sets = staged(lines.groupBy("node").agg(F.min(F.struct(
+    # Small numbers take less room than digests in all that follows.
+    sets = staged(lines.groupBy("digest").agg(F.min(F.struct(
         place.alias("place"), "size", "prefix")).alias("one"))
-        .select("node", "one.*"), "line-sets")
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "one.*"),
+        "line-sets")
     runs = sets.select("node", F.explode("prefix").alias("band"))
     common = runs.groupBy("band").agg(
         F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
@@ -115,12 +119,17 @@ def line_classes(docs: DataFrame) -> DataFrame:
         return some.join(side("a", "runs"), "a").join(side("b", "runs"), "b") \
             .where(5 * both >= 4 * union).select("a", "b").distinct()
 
-    labels = settle(shared, check)
+    def compare(nodes: DataFrame) -> DataFrame:
+        return check(nodes.where("not inside").select("main", F.col("node").alias("a"))
+                     .join(nodes.select("main", F.col("node").alias("b")), "main")
+                     .where("a <> b").select("a", "b").distinct())
+
+    labels = settle(shared, check, compare)
     group = sets.join(labels, "node", "left").select(
-        "node", "place", F.coalesce("label", "node").alias("group"))
+        "digest", "place", F.coalesce("label", "node").alias("group"))
     firsts = group.groupBy("group").agg(F.min("place").alias("first"))
-    return lines.select("node", place.alias("place")).join(
-        group.join(firsts, "group").select("node", "first"), "node") \
+    return lines.select("digest", place.alias("place")).join(
+        group.join(firsts, "group").select("digest", "first"), "digest") \
         .select("place", "first")
 
 
