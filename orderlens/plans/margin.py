@@ -63,12 +63,6 @@ def _d(x: str | int) -> Column:
     return F.lit(x).cast(T.DecimalType(10, 4))
 
 
-def unit_draw(key: Column, salt: str) -> Column:
-    """A uniform number in [0, 1) from a hash of ``key`` and ``salt``."""
-    h = F.xxhash64(key.cast("string"), F.lit(salt))
-    return F.pmod(h, F.lit(1 << 32)).cast("double") / float(1 << 32)
-
-
 def margin_columns(value: Column, distance: Column, discounted: Column,
                    cost_per_km: Column | int = DELIVERY_COST_PER_KM
                    ) -> dict[str, Column]:
@@ -140,33 +134,33 @@ def margin_waterfall(orders: DataFrame) -> DataFrame:
         .select("company", "item", F.round("value", 3).alias("value"), "type")
 
 
-def _scenario_aggs(sc: Scenario, rate: Column, idx: int) -> list[Column]:
+def _scenario_aggs(sc: Scenario, idx: int) -> list[Column]:
     value = F.bround(F.col("order_value") * _d(sc.aov_mult), 2)
+
+    def margin(flag: Column) -> tuple[Column, Column]:
+        m = margin_columns(value, F.col("distance_km"), flag, sc.cost_per_km)
+        return F.sum(m["gross_margin"]), mean_exact(m["margin_pct"])
+
     if sc.discount_cut is None:
-        flag = F.col("is_discounted")
+        total, pct = margin(F.col("is_discounted"))
     else:
-        p = F.greatest(F.lit(0.0), rate - sc.discount_cut)
-        flag = F.when(F.col("__draw") < p, 1).otherwise(0)
-    m = margin_columns(value, F.col("distance_km"), flag, sc.cost_per_km)
-    return [sum_exact(value).alias(f"rev_{idx}"),
-            F.sum(m["gross_margin"]).alias(f"mar_{idx}"),
-            mean_exact(m["margin_pct"]).alias(f"pct_{idx}"),
-            mean_exact(value).alias(f"aov_{idx}")]
+        # Each order is discounted with this chance: the expected margin lies
+        # between that without discounts and that with a discount on all orders.
+        chance = F.greatest(F.lit(0.0), F.avg("is_discounted") - sc.discount_cut) \
+            .cast(T.DecimalType(12, 10))
+        total, pct = ((none + chance * (every - none)).cast(T.DecimalType(38, 8))
+                      for none, every in zip(margin(F.lit(0)), margin(F.lit(1))))
+    return [sum_exact(value).alias(f"rev_{idx}"), total.alias(f"mar_{idx}"),
+            pct.alias(f"pct_{idx}"), mean_exact(value).alias(f"aov_{idx}")]
 
 
 def margin_scenarios(orders: DataFrame,
                      scenarios: tuple[Scenario, ...] = SCENARIOS) -> DataFrame:
     """Company margin under each scenario and its change against the first
-    (baseline) scenario. A discount cut redraws every order's discount with
-    probability max(0, company rate - cut) from a hash of the order id."""
-    base = orders.where(has_company()) \
-        .withColumn("__draw", unit_draw(F.col("order_id"), "discount-cut"))
-    rates = base.groupBy("company").agg(
-        F.avg("is_discounted").alias("__rate"))
-    with_rate = base.join(rates, "company")
-    aggs = [a for i, sc in enumerate(scenarios)
-            for a in _scenario_aggs(sc, F.col("__rate"), i)]
-    wide = with_rate.groupBy("company").agg(*aggs)
+    (baseline) scenario. After a discount cut every order is discounted with
+    probability max(0, company rate - cut), and the expected margin is given."""
+    aggs = [a for i, sc in enumerate(scenarios) for a in _scenario_aggs(sc, i)]
+    wide = orders.where(has_company()).groupBy("company").agg(*aggs)
     cells = F.array(*[F.struct(
         F.lit(sc.name).alias("scenario"),
         F.col(f"rev_{i}").alias("rev"), F.col(f"mar_{i}").alias("mar"),
@@ -209,23 +203,19 @@ def margin_sensitivity_grid(orders: DataFrame,
                             costs: tuple[int, ...] = GRID_COSTS_PER_KM
                             ) -> DataFrame:
     """Mean per-order margin % per company over discount rates × delivery
-    costs, each order discounted with probability rate/100 (hash draw).
+    costs, expected when each order is discounted with probability rate/100.
 
-    Mean margin % = 100·(1 - ops - depth·mean(discounted)) - 100·cost·mean(km
-    / value), so one aggregate of mean(km/value) and one mean per rate gives
-    every cell exactly, with the same draws reused across costs.
+    Mean margin % = 100·(1 - ops - depth·rate) - 100·cost·mean(km / value), so
+    one aggregate of mean(km / value) gives every cell.
     """
-    base = orders.where(has_company() & (F.col("order_value") != 0)) \
-        .withColumn("__draw", unit_draw(F.col("order_id"), "sensitivity"))
+    base = orders.where(has_company() & (F.col("order_value") != 0))
     agg = base.groupBy("company").agg(
         F.avg(F.col("distance_km").cast("double")
-              / F.col("order_value").cast("double")).alias("__km_per_value"),
-        *[F.avg(F.when(F.col("__draw") < r / 100.0, 1.0).otherwise(0.0))
-          .alias(f"__d{r}") for r in rates])
+              / F.col("order_value").cast("double")).alias("__km_per_value"))
     ops, depth = float(OPS_COST_PCT), float(DISCOUNT_VALUE_PCT)
     cells = F.array(*[F.struct(
         F.lit(r).alias("discount_rate_pct"), F.lit(c).alias("delivery_cost_per_km"),
-        (100 * (1 - ops - depth * F.col(f"__d{r}"))
+        (100 * (1 - ops - depth * r / 100.0)
          - 100 * c * F.col("__km_per_value")).alias("margin_pct"))
         for r in rates for c in costs])
     return agg.select("company", F.inline(cells)) \

@@ -1,29 +1,31 @@
 """Apply the order feed to a target order table in daily batches by merge.
 
-Each calendar day (UTC) of ``loaded_at`` is one batch, applied in date
-order. Merging a batch inserts orders the target lacks and replaces a
-stored order when the batch brings a row with a smaller ``ingest_seq``;
-anything else is ignored. That rule makes re-applying a batch a no-op.
+Each calendar day (UTC) of ``loaded_at`` is one batch. Merging a batch inserts
+orders the target lacks and replaces a stored order when the batch brings a row
+with a smaller ``ingest_seq``; anything else is ignored. So the order of the
+batches does not matter and re-applying one changes nothing, and a run merges all
+pending days in one pass.
 
-The target is stored as numbered versions: applying batch N reads version
-N-1, merges, writes version N and then records the batch in an append-only
-log. A run resumes at the first date not in the log, and a version written
-by a failed attempt is simply overwritten. Reading the previous version
-from storage cuts the lineage at every batch. With a table format that
-supports ``MERGE INTO`` (Delta Lake, Iceberg) the same rule becomes one
-MERGE statement per batch that rewrites only the files holding the keys
-concerned.
+A log keeps the number of rows of each day that the target holds. A day is
+pending while the feed has another number of rows for it, so rows that arrive
+after their day was applied are merged by the next run.
+
+The target is stored as numbered versions: a run reads the last version, writes
+the next one and then records its days. A version that a failed run left behind
+is overwritten. With a table format that supports ``MERGE INTO`` (Delta Lake,
+Iceberg) the same rule becomes one MERGE statement that rewrites only the files
+holding the keys concerned.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import yes_flag
 from orderlens.operators.dedup import keep_first
 from orderlens.plans.orders import DISCOUNT_TRUE, conform_city, conform_company
+from orderlens.sources.sinks import path_exists
 
 TARGET_COLUMNS = (
     "order_id", "ingest_seq", "company", "city", "customer_age",
@@ -47,41 +49,31 @@ def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return keep_first(target.unionByName(batch), "order_id", ["ingest_seq"])
 
 
-def _applied(spark: SparkSession, log_path: str) -> list:
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return []
-    return sorted(log.select("batch_date", "version").collect(),
-                  key=lambda r: r["version"])
-
-
 def apply_daily_batches(spark: SparkSession, feed: DataFrame,
                         brand_alias: DataFrame, target_dir: str) -> DataFrame:
-    """Apply every day of ``feed`` not yet applied to the target under
-    ``target_dir``; returns the final target with ``batches_applied``."""
+    """Apply every day of ``feed`` that the target under ``target_dir`` lacks or
+    holds in part; returns the final target with ``batches_applied``."""
     base = target_dir.rstrip("/")
     log_path = f"{base}/_applied"
-    dated = feed.withColumn("__day", F.to_date("loaded_at"))
-    days = [r[0] for r in dated.select("__day").distinct()
-            .orderBy("__day").collect()]
-    done = _applied(spark, log_path)
-    applied_days = {r["batch_date"] for r in done}
-    version = done[-1]["version"] if done else 0
-    empty = target_rows(feed.limit(0), brand_alias)
-    for day in days:
-        if day in applied_days:
-            continue
-        current = (spark.read.parquet(f"{base}/v={version}") if version
-                   else empty)
-        batch = target_rows(dated.where(F.col("__day") == F.lit(day))
-                            .drop("__day"), brand_alias)
-        merge_batch(current, batch).write.mode("overwrite") \
-            .parquet(f"{base}/v={version + 1}")
+    log = (spark.read.parquet(log_path) if path_exists(spark, log_path) else
+           spark.createDataFrame([], "day date, rows long, version int"))
+    version = log.agg(F.max("version")).first()[0] or 0
+    held = log.groupBy("day").agg(F.max_by("rows", "version").alias("held"))
+    dated = feed.withColumn("day", F.to_date("loaded_at"))
+    pending = (dated.groupBy("day").agg(F.count("*").alias("rows"))
+               .join(held, "day", "left")
+               .where(~F.col("rows").eqNullSafe(F.col("held")))
+               .select("day", "rows").collect())  # one row for each day
+    target = (spark.read.parquet(f"{base}/v={version}") if version
+              else target_rows(feed.limit(0), brand_alias))
+    if pending:
         version += 1
-        spark.createDataFrame([(day, version)], "batch_date date, version int") \
-            .write.mode("append").parquet(log_path)
-        applied_days.add(day)
-    final = spark.read.parquet(f"{base}/v={version}") if version else empty
-    return final.withColumn("batches_applied",
-                            F.lit(len(applied_days)).cast("long"))
+        batch = dated.where(F.col("day").isin([x["day"] for x in pending]))
+        merge_batch(target, target_rows(batch.drop("day"), brand_alias)) \
+            .write.mode("overwrite").parquet(f"{base}/v={version}")
+        spark.createDataFrame([(*x, version) for x in pending], log.schema) \
+            .coalesce(1).write.mode("append").parquet(log_path)
+        target = spark.read.parquet(f"{base}/v={version}")
+    days = {r[0] for r in log.select("day").distinct().collect()}
+    return target.withColumn("batches_applied", F.lit(
+        len(days | {x["day"] for x in pending})).cast("long"))

@@ -6,7 +6,7 @@ the value-tier view that joins order tiers to company retention rates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.bands import ORDER_VALUE_LABELS, band_order
@@ -229,3 +229,25 @@ def approx_distinct_customers_from(spark: SparkSession, base: str) -> DataFrame:
 def value_tier_retention_from(spark: SparkSession, base: str) -> DataFrame:
     return value_tier_retention(orders_from(spark, base),
                                 customer_orders_from(spark, base))
+
+
+def customer_class_mix(co: DataFrame, occasional: int = 3,
+                       regular: int = 6) -> DataFrame:
+    """Occasional, regular and loyal customers per platform.
+
+    ``occasional`` and ``regular`` are the most orders, on all platforms
+    together, that a customer of these classes has placed.
+    """
+    frequency = F.col("order_frequency")
+    segment = F.when(frequency <= occasional, "Occasional Buyer").when(
+        frequency <= regular, "Regular Buyer").otherwise("Loyal Buyer")
+    counts = co.where(F.col("customer_id").isNotNull()).select(
+        F.col("company").alias("platform"), segment.alias("customer_segment"),
+        "customer_id").distinct().groupBy("platform", "customer_segment").agg(
+        rows().alias("customers"))
+    whole = F.sum("customers").over(Window.partitionBy("platform"))
+    return counts.withColumn("pct_of_platform", pct_r(F.col("customers"), whole))
+
+
+def customer_class_mix_from(spark: SparkSession, base: str) -> DataFrame:
+    return customer_class_mix(customer_orders_from(spark, base))

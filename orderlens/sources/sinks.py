@@ -24,3 +24,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a small result table as CSV with a header (edge format only)."""
     df.write.mode(mode).option("header", True).csv(path)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, on any file system that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)

@@ -72,16 +72,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_stream(spark: SparkSession, base: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open raw table ``name`` as a file stream.
+def stream_files(spark: SparkSession, schema: StructType, source: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in ``source``.
 
-    The stream watches the folder ``base`` and takes only the files of that
-    table, so new files dropped beside the first one (``name.parquet`` or
-    ``name-*.parquet``) arrive as new micro-batches.
+    All files that are there are read at once, unless a limit is given.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(source)

@@ -1,113 +1,61 @@
 """Per load day and company: rows arriving, distinct orders and late rows,
 kept current as the order feed streams in.
 
-A row is late when its ``loaded_at`` is earlier than the latest
-``loaded_at`` of any row that entered the feed before it (smaller
-``ingest_seq``). The feed arrives in ``ingest_seq`` order, so a row's
-lateness is settled in its own micro-batch: the running maximum of earlier
-batches is one stored value per batch, and inside the batch it is a
-distributed running maximum.
-
-Each batch appends its rows (day, company, order, late flag) to a log
-partitioned by day, then recomputes only the days it touched from that log
-and overwrites those day partitions of the result. Rows are expected up to
-ten days late, so a batch touches about eleven day partitions; a row later
-than that is still counted, it just touches an older day. Distinct orders
-are not additive over batches, which is why touched days are recomputed
-rather than incremented.
+A row is late when its ``loaded_at`` is earlier than the latest ``loaded_at`` of
+any row with a smaller ``ingest_seq``. Files may arrive in any order and several
+at once, so a later file can make an earlier row late. Each micro-batch therefore
+only appends its rows to a log, and lateness is decided over the whole log, by a
+distributed running maximum, when the totals are read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.operators.scan import max_before
 from orderlens.plans.orders import conform_company
-from orderlens.sources.tables import ORDER_FEED
+from orderlens.sources.tables import ORDER_FEED, stream_files
 from orderlens.streaming.sinks import write_batch
 
 DAILY_COLUMNS = ("load_date", "company", "rows", "distinct_orders",
                  "late_rows")
 
-_MAX_SCHEMA = T.StructType([T.StructField("max_loaded_at",
-                                          T.TimestampNTZType())])
-
-
 def daily_paths(out_dir: str) -> dict[str, str]:
     base = out_dir.rstrip("/")
-    return {"log": f"{base}/row_log", "seen": f"{base}/seen_max",
-            "daily": f"{base}/daily", "checkpoint": f"{base}/_checkpoint"}
-
-
-def _prior_max(spark: SparkSession, seen: str, batch_id: int):
-    """Largest loaded_at over earlier batches (None before the first)."""
-    try:
-        prior = spark.read.option("basePath", seen).parquet(seen)
-    except AnalysisException:
-        return None
-    return prior.where(F.col("batch_id") < batch_id) \
-        .agg(F.max("max_loaded_at")).first()[0]
+    return {"log": f"{base}/row_log", "checkpoint": f"{base}/_checkpoint"}
 
 
-def day_rows(batch: DataFrame, brand_alias: DataFrame, prior,
-             buckets: int) -> DataFrame:
-    """The batch's rows with day, conformed company and late flag."""
-    rows = conform_company(batch.select("order_id", "ingest_seq",
-                                        "loaded_at", "company"), brand_alias)
-    ranked = max_before(rows, "ingest_seq", "loaded_at", "__max_before",
-                        buckets)
-    latest_before = F.greatest(F.col("__max_before"),
-                               F.lit(prior).cast(T.TimestampNTZType()))
-    return ranked.select(
-        F.to_date("loaded_at").alias("load_date"), "company", "order_id",
-        F.coalesce(F.col("loaded_at") < latest_before, F.lit(False))
-        .cast("int").alias("late"))
-
-
-def daily_totals(log: DataFrame) -> DataFrame:
-    return log.groupBy("load_date", "company").agg(
-        F.count(F.lit(1)).alias("rows"),
+def daily_totals(log: DataFrame, buckets: int) -> DataFrame:
+    """Totals of logged rows (order_id, ingest_seq, loaded_at, company)."""
+    ranked = max_before(log, "ingest_seq", "loaded_at", "__max_before", buckets)
+    late = F.coalesce(F.col("loaded_at") < F.col("__max_before"), F.lit(False))
+    return ranked.groupBy(F.to_date("loaded_at").alias("load_date"), "company").agg(
+        F.count("*").alias("rows"),
         F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("late").cast("long").alias("late_rows"))
+        F.count_if(late).alias("late_rows"))
 
 
 def run_daily_load_stream(spark: SparkSession, source: str,
                           brand_alias: DataFrame, out_dir: str,
-                          max_files_per_trigger: int = 1) -> None:
-    """Process every feed file now in ``source`` and stop (``availableNow``);
+                          max_files_per_trigger: int | None = None) -> None:
+    """Log every feed file now in ``source`` and stop (``availableNow``);
     a later run continues from the checkpoint."""
     paths = daily_paths(out_dir)
-    alias = brand_alias.cache()
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prior = _prior_max(spark, paths["seen"], batch_id)
-        rows = day_rows(batch, alias, prior, buckets)
-        write_batch(rows, paths["log"], batch_id, partition_by=["load_date"])
-        write_batch(batch.agg(F.max("loaded_at").alias("max_loaded_at")),
-                    paths["seen"], batch_id)
-        days = [r[0] for r in rows.select("load_date").distinct().collect()]
-        if not days:
-            return
-        log = spark.read.option("basePath", paths["log"]).parquet(paths["log"])
-        touched = log.where(F.col("load_date").isin(days)
-                            & (F.col("batch_id") <= batch_id))
-        (daily_totals(touched).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_date").parquet(paths["daily"]))
+        rows = conform_company(batch.select(
+            "order_id", "ingest_seq", "loaded_at", "company"), brand_alias)
+        write_batch(rows, paths["log"], batch_id)
 
-    feed = (spark.readStream.schema(ORDER_FEED)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
-    query = (feed.writeStream.foreachBatch(apply)
+    query = (stream_files(spark, ORDER_FEED, source, max_files_per_trigger)
+             .writeStream.foreachBatch(apply)
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_daily_load(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(daily_paths(out_dir)["daily"]) \
-        .select(*DAILY_COLUMNS)
+    log = spark.read.parquet(daily_paths(out_dir)["log"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return daily_totals(log, buckets).select(*DAILY_COLUMNS)

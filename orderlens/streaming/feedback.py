@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import yes_flag
 from orderlens.plans.customers import with_order_frequency
 from orderlens.plans.orders import conform_company
-from orderlens.sources.tables import FEEDBACK_FEED
+from orderlens.sources.tables import FEEDBACK_FEED, stream_files
 from orderlens.streaming.sinks import read_batches, write_batch
 
 LANDED_COLUMNS = ("order_id", "customer_id", "company", "service_rating",
@@ -40,7 +40,7 @@ def feedback_paths(out_dir: str) -> dict[str, str]:
 
 def run_feedback_stream(spark: SparkSession, source: str,
                         brand_alias: DataFrame, out_dir: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Land every feedback file now in ``source`` and stop."""
     paths = feedback_paths(out_dir)
     alias = brand_alias.cache()
@@ -48,9 +48,7 @@ def run_feedback_stream(spark: SparkSession, source: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(landed_rows(batch, alias), paths["landed"], batch_id)
 
-    feed = (spark.readStream.schema(FEEDBACK_FEED)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+    feed = stream_files(spark, FEEDBACK_FEED, source, max_files_per_trigger)
     query = (feed.dropDuplicates(["order_id"]).writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", paths["checkpoint"])

@@ -40,7 +40,7 @@ from orderlens.functions.bands import (delivery_speed_band, distance_band,
 from orderlens.functions.numeric import half_up
 from orderlens.functions.text import yes_flag
 from orderlens.plans.orders import DISCOUNT_TRUE, conform_city, conform_company
-from orderlens.sources.tables import ORDER_FEED
+from orderlens.sources.tables import ORDER_FEED, stream_files
 from orderlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
 # Minutes above which a delivery counts as slow.
@@ -137,7 +137,7 @@ def order_stream_paths(out_dir: str) -> dict[str, str]:
 
 
 def run_order_stream(spark: SparkSession, source: str, brand_alias: DataFrame,
-                     out_dir: str, max_files_per_trigger: int = 1) -> None:
+                     out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file now in ``source`` (``availableNow``) and stop.
 
     Running it again later picks up only files that arrived since; the
@@ -156,9 +156,7 @@ def run_order_stream(spark: SparkSession, source: str, brand_alias: DataFrame,
         finally:
             changes.unpersist()
 
-    feed = (spark.readStream.schema(ORDER_FEED)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+    feed = stream_files(spark, ORDER_FEED, source, max_files_per_trigger)
     query = (earliest_changes(feed).writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", paths["checkpoint"])
