@@ -76,13 +76,19 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _may_match(pairs: DataFrame) -> DataFrame:
-    """Length and positional filters, on the sizes and rarest runs of a pair."""
+    """Length, positional and bitmap filters, which no matching pair fails.
+
+    Each run turns one bit of its line's bitmap, so two bitmaps differ in no
+    more bits than the lines have runs of their own.
+    """
     least = F.ceil(4 * (F.col("a_size") + F.col("b_size")) / 9)
     shared = F.get(F.array_intersect("a_prefix", "b_prefix"), F.lit(0))
     after = lambda x: F.col(f"{x}_size") - F.array_position(f"{x}_prefix", shared)
     return pairs.where(
         (5 * F.least("a_size", "b_size") >= 4 * F.greatest("a_size", "b_size"))
-        & (1 + F.least(after("a"), after("b")) >= least))
+        & (1 + F.least(after("a"), after("b")) >= least)
+        & (9 * F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+           <= F.col("a_size") + F.col("b_size")))
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
@@ -106,14 +112,17 @@ def line_classes(docs: DataFrame) -> DataFrame:
     here = (F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
             & (F.col("line") == F.col("number")))
     full = staged(_lines(docs).join(wanted, here).select(
-        "node", "size", "prefix", _runs(F.col("words")).alias("runs")), "line-runs")
+        "node", "size", "prefix", _runs(F.col("words")).alias("runs"))
+        .withColumn("bits", F.aggregate("runs", F.lit(0).cast("long"), lambda a, run:
+                    a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
+                                 F.pmod(run, F.lit(64)).cast("int"))))), "line-runs")
 
     def check(pairs: DataFrame) -> DataFrame:
         def side(x: str, *columns: str) -> DataFrame:
             return full.select(F.col("node").alias(x), *[
                 F.col(c).alias(f"{x}_{c}") for c in columns])
-        some = _may_match(pairs.join(side("a", "size", "prefix"), "a")
-                          .join(side("b", "size", "prefix"), "b")).select("a", "b")
+        some = _may_match(pairs.join(side("a", "size", "prefix", "bits"), "a")
+                          .join(side("b", "size", "prefix", "bits"), "b")).select("a", "b")
         both = F.size(F.array_intersect("a_runs", "b_runs"))
         union = F.size("a_runs") + F.size("b_runs") - both
         return some.join(side("a", "runs"), "a").join(side("b", "runs"), "b") \
