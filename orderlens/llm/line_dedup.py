@@ -15,129 +15,192 @@ so they keep or lose the same lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.common import read_corpus, staged
 from orderlens.llm.linking import settle
+from orderlens.llm.near_duplicates import (compare_blocks, mixed, verify,
+                                           word_hashes)
 
 GRAM = 5
-SPACE = r"[\x20\x09-\x0D]+"
 #: Runs are counted in this many buckets, which tells common runs from rare.
 BUCKETS = 4096
+#: A run's bucket is in its highest bits, above these.
+BUCKET_BITS = np.uint64(52)
+#: Texts whose lines are worked on together.
+CHUNK = 100
 PLACE = ("doc_id", "text_key", "line")
 
+SETS = "line int, digest long, size int, prefix array<long>"
+
+
+def _runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of ``GRAM`` words, and the number of its line."""
+    found = [line.split() for line in lines]
+    words = word_hashes([word for line in found for word in line])
+    line = np.repeat(np.arange(len(lines)), [len(x) for x in found])
+    n = max(len(words) - GRAM + 1, 0)
+    runs = np.zeros(n, dtype=np.uint64)
+    for i in range(GRAM):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:n + i]
+    whole = line[:n] == line[GRAM - 1:]
+    return mixed(runs[whole]), line[:n][whole]
+
+
+def _split(text: str | None) -> list[bytes]:
+    """The lines of a text, with A-Z in lower case."""
+    return [] if text is None else \
+        text.encode("utf-8", "surrogatepass").lower().split(b"\n")
+
+
+def rarity(docs: DataFrame) -> np.ndarray:
+    """Rank of each bucket of runs, rarest first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                lines = [x for text in batch["text"].slice(at, CHUNK)
+                         for x in _split(text.as_py())]
+                counts += np.bincount((_runs(lines)[0] >> BUCKET_BITS)
+                                      .astype(np.int64), minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "n"])
 
-def _runs(line: Column) -> Column:
-    """Hashes of the distinct runs of ``GRAM`` words."""
-    words = F.array_remove(F.split(F.lower(line), SPACE), "")
-    # A lambda over a one-element array names the words once for all runs.
-    runs = F.transform(F.array(words), lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - GRAM + 1, F.lit(0))),
-        lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, GRAM)])))
-    return F.array_distinct(F.get(runs, F.lit(0)))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line of each text, numbered from 0."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                       F.posexplode(F.split("text", "\n")).alias("line", "words"))
-
-
-def rarity(docs: DataFrame) -> Column:
-    """Array with the rank of each bucket of runs, rarest first."""
-    runs = _lines(docs).select(F.explode(_runs(F.col("words"))).alias("run"))
-    counts = runs.groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket")).count()
     # BUCKETS rows at most, at any size of the corpus.
-    found = {x["bucket"]: x["count"] for x in counts.collect()}
-    order = sorted(range(BUCKETS), key=lambda b: (found.get(b, 0), b))
-    ranks = sorted(range(BUCKETS), key=order.__getitem__)
-    return F.expr(f"array({','.join(map(str, ranks))})")
+    found = docs.select("text").mapInArrow(count, "bucket long, n long") \
+        .groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for x in found:
+        counts[x["bucket"]] = x["n"]
+    return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
 
 
-def _prefix_size(n: Column) -> Column:
-    """Runs among which two matching lines must share one: n - ceil(0.8 n) + 1."""
-    return (n - F.floor((4 * n + 4) / 5) + 1).cast("int")
+def line_sets(lines: list[bytes], ranks: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Number, digest, size and prefix of each line of at least ``GRAM`` words.
 
-
-def signatures(docs: DataFrame) -> DataFrame:
-    """Place of each line with its set's digest, size and rarest runs."""
-    ranks = rarity(docs)
-    # The rank stands in the high bits, so the runs sort by rarity.
-    ordered = _lines(docs).select(*PLACE, F.sort_array(F.transform(
-        _runs(F.col("words")), lambda run: F.shiftleft(
-            F.get(ranks, F.pmod(run, F.lit(BUCKETS)).cast("int")).cast("long"), 48)
-        .bitwiseOR(F.shiftrightunsigned(run, 16)))).alias("runs"))
-    size = F.size("runs")
-    return ordered.select(
-        *PLACE, F.when(size > 0, F.xxhash64("runs")).alias("digest"),
-        size.alias("size"), F.slice("runs", F.lit(1), _prefix_size(size))
-        .alias("prefix"))
-
-
-def _may_match(pairs: DataFrame) -> DataFrame:
-    """Length, positional and bitmap filters, which no matching pair fails.
-
-    Each run turns one bit of its line's bitmap, so two bitmaps differ in no
-    more bits than the lines have runs of their own.
+    The prefix has the rarest runs, in order, of which two matching lines share
+    at least one: size - ceil(0.8 size) + 1 of them.
+    """
+    runs, line = _runs(lines)
+    runs = (ranks[(runs >> BUCKET_BITS).astype(np.int64)] << BUCKET_BITS) \
+        | (runs & ((np.uint64(1) << BUCKET_BITS) - np.uint64(1)))
+    order = np.lexsort((runs, line))
+    runs, line = runs[order], line[order]
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+    runs, line = runs[new], line[new]
+    number, start, size = np.unique(line, return_index=True, return_counts=True)
+    if not len(number):
+        return number, number, size, []
+    digest = mixed(np.add.reduceat(mixed(runs + np.uint64(1)), start)).astype(np.int64)
+    ends = start + size - (4 * size + 4) // 5 + 1
+    return number, digest, size, [runs[a:b] for a, b in zip(start, ends)]
+
+
+def signatures(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Place of each line with its set's digest, size and prefix.
+
+    Of equal sets that are read together, only the first has its prefix.
     """
-    least = F.ceil(4 * (F.col("a_size") + F.col("b_size")) / 9)
-    shared = F.get(F.array_intersect("a_prefix", "b_prefix"), F.lit(0))
-    after = lambda x: F.col(f"{x}_size") - F.array_position(f"{x}_prefix", shared)
-    return pairs.where(
-        (5 * F.least("a_size", "b_size") >= 4 * F.greatest("a_size", "b_size"))
-        & (1 + F.least(after("a"), after("b")) >= least)
-        & (9 * F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
-           <= F.col("a_size") + F.col("b_size")))
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                some = batch.slice(at, CHUNK)
+                texts = [_split(x.as_py()) for x in some["text"]]
+                number, digest, size, prefix = line_sets(
+                    [line for text in texts for line in text], ranks)
+                first = np.cumsum([0, *map(len, texts)])
+                row = np.searchsorted(first, number, "right") - 1
+                once = set(np.unique(digest, return_index=True)[1].tolist())
+                kept = [x if i in once else x[:0] for i, x in enumerate(prefix)]
+                values = np.concatenate([np.zeros(0, dtype=np.uint64), *kept])
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, kept)]), pa.int32()),
+                    pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"].take(pa.array(row)), some["text_key"].take(pa.array(row)),
+                     pa.array(number - first[row], pa.int32()),
+                     pa.array(digest, pa.int64()), pa.array(size, pa.int32()), lists],
+                    [*PLACE, "digest", "size", "prefix"])
+
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    place = keyed.select("doc_id", "text_key").schema.fields
+    return keyed.mapInArrow(build, StructType(place + StructType.fromDDL(SETS).fields))
+
+
+def may_match(a: bytes, b: bytes) -> bool:
+    """Length and positional filters, which no matching pair fails.
+
+    Each side is the size of a line's set and its prefix, as 64-bit numbers.
+    """
+    (n, *x), (m, *y) = (np.frombuffer(s, dtype=np.uint64).tolist() for s in (a, b))
+    if 5 * min(n, m) < 4 * max(n, m):
+        return False
+    both = set(x).intersection(y)
+    if not both:
+        return False
+    first = min(both)
+    return 9 * min(n - x.index(first), m - y.index(first)) >= 4 * (n + m)
+
+
+def _line_texts(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """node, text, and registers (what ``may_match`` reads) of ``wanted`` lines."""
+    held = wanted.groupBy("place.doc_id", "place.text_key").agg(
+        F.collect_list("place.line").alias("lines"),
+        F.collect_list("digest").alias("nodes")).withColumnsRenamed(
+        {"doc_id": "id", "text_key": "key"})
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for x in batch.itertuples(index=False):
+                texts = x.text.split("\n")
+                texts = [texts[i] for i in x.lines]
+                _, _, sizes, prefixes = line_sets(
+                    [_split(text)[0] for text in texts], ranks)
+                rows += [(node, np.uint64(size).tobytes() + prefix.tobytes(), text)
+                         for node, size, prefix, text
+                         in zip(x.nodes, sizes, prefixes, texts)]
+            yield pd.DataFrame(rows, columns=["node", "registers", "text"])
+
+    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("id"))
+                     & (F.xxhash64("text") == F.col("key"))) \
+        .select("text", "lines", "nodes") \
+        .mapInPandas(take, "node long, registers binary, text string")
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
     """Place of each compared line, and ``first``: the place of the first line
     that matches connect it with."""
-    lines = staged(signatures(docs), "lines").where("digest is not null")
-    place = F.struct(*PLACE)
-    # Small numbers take less room than digests in all that follows.
-    sets = staged(lines.groupBy("digest").agg(F.min(F.struct(
-        place.alias("place"), "size", "prefix")).alias("one"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "one.*"),
-        "line-sets")
-    runs = sets.select("node", F.explode("prefix").alias("band"))
-    common = runs.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
-    shared = staged(runs.join(common.drop("n"), "band"), "shared-runs")
-
-    near = sets.join(shared.select("node").distinct(), "node", "left_semi")
-    wanted = near.select("node", "size", "prefix", "place.*")
-    wanted = wanted.toDF("node", "size", "prefix", "id", "key", "number")
-    here = (F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-            & (F.col("line") == F.col("number")))
-    full = staged(_lines(docs).join(wanted, here).select(
-        "node", "size", "prefix", _runs(F.col("words")).alias("runs"))
-        .withColumn("bits", F.aggregate("runs", F.lit(0).cast("long"), lambda a, run:
-                    a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                 F.pmod(run, F.lit(64)).cast("int"))))), "line-runs")
-
-    def check(pairs: DataFrame) -> DataFrame:
-        def side(x: str, *columns: str) -> DataFrame:
-            return full.select(F.col("node").alias(x), *[
-                F.col(c).alias(f"{x}_{c}") for c in columns])
-        some = _may_match(pairs.join(side("a", "size", "prefix", "bits"), "a")
-                          .join(side("b", "size", "prefix", "bits"), "b")).select("a", "b")
-        both = F.size(F.array_intersect("a_runs", "b_runs"))
-        union = F.size("a_runs") + F.size("b_runs") - both
-        return some.join(side("a", "runs"), "a").join(side("b", "runs"), "b") \
-            .where(5 * both >= 4 * union).select("a", "b").distinct()
-
-    def compare(nodes: DataFrame) -> DataFrame:
-        return check(nodes.where("not inside").select("main", F.col("node").alias("a"))
-                     .join(nodes.select("main", F.col("node").alias("b")), "main")
-                     .where("a <> b").select("a", "b").distinct())
-
-    labels = settle(shared, check, compare)
-    group = sets.join(labels, "node", "left").select(
-        "digest", "place", F.coalesce("label", "node").alias("group"))
+    ranks = rarity(docs)
+    lines = staged(signatures(docs, ranks), "lines")
+    bands = lines.select(F.col("digest").alias("node"), F.explode("prefix").alias("band"))
+    # Runs in which different sets meet, each with the set that is its centre.
+    common = staged(bands.groupBy("band").agg(
+        F.min("node").alias("centre"), F.max("node").alias("last"))
+        .where("centre < last").select("band", "centre"), "common-runs")
+    shared = staged(bands.join(common, "band").distinct(), "shared-runs")
+
+    place = F.struct(*PLACE).alias("place")
+    sets = staged(lines.groupBy("digest").agg(F.min(place).alias("place")), "line-sets")
+    near = shared.select(F.col("node").alias("digest")).distinct()
+    texts = staged(_line_texts(docs, sets.join(near, "digest", "left_semi"), ranks),
+                   "line-texts")
+    labels = settle(shared, lambda pairs: verify(pairs, texts, GRAM, likely=may_match),
+                    lambda nodes: compare_blocks(nodes, texts, GRAM))
+
+    group = sets.join(labels.withColumnRenamed("node", "digest"), "digest", "left") \
+        .select("digest", "place", F.coalesce("label", "digest").alias("group"))
     firsts = group.groupBy("group").agg(F.min("place").alias("first"))
-    return lines.select("digest", place.alias("place")).join(
+    return lines.select("digest", place).join(
         group.join(firsts, "group").select("digest", "first"), "digest") \
         .select("place", "first")
 
@@ -178,7 +241,8 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
         F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "removed")
     counted = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"),
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+        F.coalesce(F.length("text") + 1 - F.length(F.replace(
+            "text", F.lit("\n"), F.lit(""))), F.lit(0)).alias("n_lines"))
     return counted.join(
         found, F.col("doc_id").eqNullSafe(F.col("id"))
         & (F.col("text_key") == F.col("key")), "left").select(

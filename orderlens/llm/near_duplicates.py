@@ -23,7 +23,8 @@ is its whole sequence. Rows may repeat; a null id is never the smallest.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -62,27 +63,31 @@ class _Hashes(dict):
 _HASHES = _Hashes()
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers so that every bit depends on every bit."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64,
+                       count=len(words))
+
+
 def shingles(text: str | None, n: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``n`` words.
 
     Words stand between ASCII white space; A-Z and a-z are alike.
     """
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    words = np.fromiter(map(_HASHES.__getitem__, found), dtype=np.uint64,
-                        count=len(found))
+    words = word_hashes((text or "").encode("utf-8", "surrogatepass").lower().split())
     n = min(n, len(words))
     if not n:
         return words
     runs = np.full(len(words) - n + 1, n, dtype=np.uint64)
     for i in range(n):
-        runs = _mixed(runs + words[i:len(words) - n + 1 + i])
+        runs = mixed(runs + words[i:len(words) - n + 1 + i])
     return np.unique(runs)
 
 
@@ -93,7 +98,7 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     step, first = max(1, -(-8 * REGISTERS // len(runs))), 0
     while missing.any():
         rounds = np.arange(first, first + step, dtype=np.uint64)
-        hashes = _mixed(runs[None, :] ^ _mixed(rounds + np.uint64(1))[:, None])
+        hashes = mixed(runs[None, :] ^ mixed(rounds + np.uint64(1))[:, None])
         bucket = (hashes >> np.uint64(57)).astype(np.int64)
         # The earliest round decides, and the smallest hash within it.
         key = (bucket * step + np.arange(step)[:, None]).ravel()
@@ -119,6 +124,12 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return (float((a == b).mean()) - CHANCE) / (1 - CHANCE)
 
 
+def sketches_agree(a: bytes, b: bytes, percent: int = LEAST_PERCENT) -> bool:
+    """Whether two sets with these registers may be similar enough."""
+    return similarity(*(np.frombuffer(x, dtype=np.uint16) for x in (a, b))) \
+        >= percent / 100 - MARGIN
+
+
 def sketches(docs: DataFrame, n: int) -> DataFrame:
     """id, text_key, n_shingles, node (the set's digest; null if empty) and
     registers, for ``id`` and ``text``."""
@@ -148,7 +159,7 @@ def _bands(sets: DataFrame) -> DataFrame:
         for batch in batches:
             if len(batch):
                 parts = np.frombuffer(b"".join(batch["registers"]), dtype=np.uint64)
-                keys = _mixed(parts.reshape(-1, BANDS) ^ _mixed(number + np.uint64(1)))
+                keys = mixed(parts.reshape(-1, BANDS) ^ mixed(number + np.uint64(1)))
                 yield pd.DataFrame({
                     "band": keys.ravel().astype(np.int64),
                     "node": np.repeat(batch["node"].to_numpy(np.int64), BANDS),
@@ -160,10 +171,12 @@ def _bands(sets: DataFrame) -> DataFrame:
 
 
 def verify(pairs: DataFrame, texts: DataFrame, n: int,
-           percent: int = LEAST_PERCENT) -> DataFrame:
+           percent: int = LEAST_PERCENT,
+           likely: Callable[[bytes, bytes], bool] | None = None) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough.
 
-    ``texts`` has node, registers and text. All pairs with the same b are
+    ``texts`` has node, registers and text. ``likely`` tells from the registers
+    of two texts whether they are worth a full comparison. All pairs with the same b are
     compared in tasks of at most about ``MEMBERS`` pairs, each with its own
     copy of b, so a text with very many partners is shared out.
     """
@@ -175,16 +188,16 @@ def verify(pairs: DataFrame, texts: DataFrame, n: int,
     rows = (members.select("b", "part", "a", F.lit(False).alias("centre"))
             .union(centres.select("b", "part", "a", F.lit(True)))
             .join(texts.withColumnRenamed("node", "a"), "a"))
+    likely = likely or partial(sketches_agree, percent=percent)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         registers, own = None, None
         for batch in batches:
             held = []
             for x in batch.itertuples(index=False):
-                other = np.frombuffer(x.registers, dtype=np.uint16)
                 if x.centre:
-                    registers, own = other, shingles(x.text, n)
-                elif similarity(registers, other) >= percent / 100 - MARGIN:
+                    registers, own = x.registers, shingles(x.text, n)
+                elif likely(registers, x.registers):
                     runs = shingles(x.text, n)
                     both = len(np.intersect1d(own, runs, assume_unique=True))
                     if 100 * both >= percent * (len(own) + len(runs) - both):
