@@ -111,9 +111,10 @@ def thresholds(measured: DataFrame) -> DataFrame:
         "quality-sketches")
 
     def merged(*keys: str) -> DataFrame:
+        # Without any group the whole corpus has no sketch to read.
         return sketches.groupBy(*keys).agg(
             F.sum("n").alias("n"),
-            *[F.kll_merge_agg_double(s).alias(s) for s in SIGNALS])
+            *[F.kll_merge_agg_double(s).alias(s) for s in SIGNALS]).where("n > 0")
 
     def limits(level: DataFrame, name: str, *keys: str) -> DataFrame:
         def limit(s: str) -> Column:
