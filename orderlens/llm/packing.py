@@ -49,7 +49,9 @@ def shortest_pack_first(counts: dict[int, int], size: int
         while left:
             room = max((r for r, some in packs.items() if some and r >= length),
                        default=size)
-            n, held = packs[room].pop() if packs.get(room) else (left, ())
+            # New packs take as many pieces of this length as they have room for.
+            n, held = packs[room].pop() if packs.get(room) else (
+                max(1, left // (room // length)), ())
             each = min(room // length, max(1, left // n)) if held == () else 1
             used = min(n, left // each)
             if used < n and held != ():

@@ -70,6 +70,16 @@ def test_patterns_hold_all_lengths():
     assert held == counts
 
 
+def test_one_hot_length_fills_its_sequences():
+    def packs(counts: dict[int, int]) -> int:
+        return sum(n for n, _ in packing.shortest_pack_first(counts, 2048))
+
+    assert packs({100: 1000}) == 50
+    assert packs({1: 5000}) == 3
+    # 10 sequences of 2,000 leave room for 480 of the single ids.
+    assert packs({2000: 10, 1: 480 + 2049}) == 12
+
+
 def test_archives_give_all_pages_back(spark, scratch):
     page = "<p>" + "gleich große Seite " * 20
     rows = [(5, "http://a/ä b", page), (2, "http://b", page), (9, None, page),
