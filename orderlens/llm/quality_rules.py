@@ -7,6 +7,11 @@ document is rejected when a measure lies far outside what is usual for its
 own group. Groups with few documents use the sketch merged over their
 language, and a language with few documents the one merged over everything.
 
+A source that is mostly junk would make junk usual. So symbols, capitals and
+repetition, which depend little on the language, also have to stay within what
+the lower half of the language and of the whole corpus shows to be usual. This
+holds as long as less than half of the documents there are junk.
+
 Two base rules hold everywhere: at least ``MIN_WORDS`` words, and at most half
 of the words in three-word windows that occur twice or more.
 
@@ -35,6 +40,8 @@ REACH = 4.0
 #: Signal -> least distance from the quartile that counts as unusual.
 SIGNALS = {"symbol_share": 0.05, "capital_share": 0.25,
            "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 4.0}
+#: Signals that a source cannot have far above its language and the corpus.
+BOUNDED = ("symbol_share", "capital_share", "dup_line_share", "repeat_share")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -117,13 +124,16 @@ def thresholds(measured: DataFrame) -> DataFrame:
             *[F.kll_merge_agg_double(s).alias(s) for s in SIGNALS]).where("n > 0")
 
     def limits(level: DataFrame, name: str, *keys: str) -> DataFrame:
-        def limit(s: str) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(s, F.lit(q))
-                         for q in (0.25, 0.75))
+        def limit(s: str, bound: bool = False) -> Column:
+            low, middle, high = (F.kll_sketch_get_quantile_double(s, F.lit(q))
+                                 for q in (0.25, 0.5, 0.75))
+            if bound:  # the upper quartile as the lower half mirrors it
+                high = 2 * middle - low
             return high + F.greatest(REACH * (high - low), F.lit(SIGNALS[s]))
         return level.select(*[F.col(k).alias(f"{name}_{k}") for k in keys],
-                            F.struct("n", *[limit(s).alias(s) for s in SIGNALS])
-                            .alias(name))
+                            F.struct("n", *[limit(s).alias(s) for s in SIGNALS],
+                                     *[limit(s, True).alias(f"{s}_bound")
+                                       for s in BOUNDED]).alias(name))
 
     own = limits(sketches, "own", "lang", "source")
     language = limits(merged("lang"), "language", "lang")
@@ -131,10 +141,18 @@ def thresholds(measured: DataFrame) -> DataFrame:
     chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(
         F.col("language.n") >= MIN_GROUP, F.col("language")).otherwise(
         F.col("everything"))
+
+    def usual(s: str) -> Column:
+        if s not in BOUNDED:
+            return chosen[s]
+        return F.least(chosen[s], F.col(f"everything.{s}_bound"), F.when(
+            F.col("language.n") >= MIN_GROUP, F.col(f"language.{s}_bound")))
+
     return (own.join(language, F.col("own_lang").eqNullSafe(
                 F.col("language_lang")))
             .join(F.broadcast(everything))  # one row
-            .select("own_lang", "own_source", chosen.alias("usual")))
+            .select("own_lang", "own_source", F.struct(
+                *[usual(s).alias(s) for s in SIGNALS]).alias("usual")))
 
 
 def judge(measured: DataFrame) -> DataFrame:

@@ -42,6 +42,17 @@ def test_quality_counts(spark):
     assert (got.n_lines, got.n_dup_lines, got.n_repeat_words) == (4, 1, 6)
 
 
+def test_quality_of_a_source_that_is_mostly_junk(spark):
+    junk = " ".join(f"w{k}$$$$" for k in range(80))
+    rows = [(i, good(i), "en", f"site{i % 2}", None) for i in range(500)]
+    rows += [(500 + i, good(i) if i < 20 else f"{i} {junk}", "en", "spam", None)
+             for i in range(270)]
+    # A language that only the junk source has.
+    rows += [(800 + i, f"{i} {junk}", "xx", "spam", None) for i in range(210)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [*range(520)]
+
+
 def test_quality_of_an_empty_table(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
