@@ -8,8 +8,9 @@ sizes, or places of the first shared run, leave too small an overlap are left
 out, and the rest are compared in full. Of all lines that matches connect, the
 first one stays, in the order of ``doc_id`` and line.
 
-Lines of fewer than ``GRAM`` words (headings, list marks) are never removed. A
-null text has no lines. Rows that repeat an id and text are one document here,
+A line of fewer than ``GRAM`` words is one run of all its words, so it matches
+only lines of the same words. Lines without a word are never removed. A null
+text has no lines. Rows that repeat an id and text are one document here,
 so they keep or lose the same lines.
 """
 
@@ -29,11 +30,12 @@ PLACE = ("doc_id", "text_key", "line")
 
 
 def _runs(line: Column) -> Column:
-    """Hashes of the distinct runs of ``GRAM`` words."""
+    """Hashes of the distinct runs of ``GRAM`` words, or of all if fewer."""
     words = F.array_remove(F.split(F.lower(line), SPACE), "")
-    # A lambda over a one-element array names the words once for all runs.
+    # A lambda over a one-element array names the words once for all runs. Words
+    # past the end of a short line are null, which leaves a hash as it is.
     runs = F.transform(F.array(words), lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - GRAM + 1, F.lit(0))),
+        F.slice(w, 1, F.greatest(F.size(w) - GRAM + 1, F.least(F.size(w), F.lit(1)))),
         lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, GRAM)])))
     return F.array_distinct(F.get(runs, F.lit(0)))
 

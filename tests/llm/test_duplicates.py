@@ -80,11 +80,21 @@ def test_later_lines_go(spark):
         (None, other, "f", 0)], "doc_id long, text string, line string, n_chars long")
     got = {r.line: r for r in line_dedup.remove_repeats(docs).collect()}
     # Nulls come first, so the row without an id keeps the line.
-    assert set(got) == {"a", "d", "e", "f"}
+    assert set(got) == {"a", "d", "f"}
     assert got["a"].text == docs.first().text and got["a"].n_chars == len(got["a"].text)
     assert line_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_as_a_whole(spark):
+    docs = spark.createDataFrame([
+        (1, "All rights reserved.\n\n-\none two three four"),
+        (2, "all  rights reserved.\n\nrights reserved.\none two three four five"),
+        (3, "-\n\none two three\nall rights reserved. "), (4, "one two three four")],
+        "doc_id long, text string")
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {2: [0], 3: [0, 3], 4: [0]}
+
+
 def test_leaks_are_found_inside_other_text(spark):
     item = " ".join(words(8, 20)) + "? " + " ".join(words(9, 8)) + "."
     noise = " ".join(words(10, 300))
