@@ -6,8 +6,9 @@ as long as the longest item, and each passage is a query. Block-max WAND skips
 what cannot reach ``LEAST_SCORE``: first passages whose rare words give no item
 enough weight to get there with common words, then blocks of items whose largest
 weights for the passage's words add up to too little. All remaining items above
-the score are compared with the text word by word: item words that stand in shared runs of ``GRAM`` words count
-as found, and enough of the question and of the answer must be found.
+the score are aligned with the text word by word, so that changed, missing and
+added words cost no more than themselves. Item words that the text has in their
+place count as found, and enough of the question and of the answer must be found.
 
 The last sentence of an item is its answer and the rest the question. Null and
 empty texts have no leaks; items under ``GRAM`` words are too short to tell.
@@ -52,6 +53,36 @@ def words(text: str | None) -> list[str]:
     return [w for w in bare if w]
 
 
+def align(item: list[int], text: list[int], asked: int) -> tuple[int, int, int]:
+    """Best place of an item's terms in a text's.
+
+    A term in its place counts 1, another one 0, and a missing or added one -1.
+    Returns the place of the first term found, and how many are found of the
+    first ``asked`` terms and of the others.
+    """
+    # Room on both sides for an item of which the text has only a part.
+    edge = np.full(len(item), -1)
+    terms = np.concatenate([edge, np.array(text, dtype="int64"), edge])
+    places = np.arange(len(terms) + 1)
+    # For each end in the text: the score, and the first place and the counts.
+    score = np.zeros(len(places), dtype="int64")
+    held = np.zeros((3, len(places)), dtype="int64")
+    held[0] = -1
+    for i, term in enumerate(item):
+        same = terms == term
+        after, missing = score[:-1] + same, score[1:] - 1
+        new = held[:, :-1].copy()
+        new[0] = np.where(same & (new[0] < 0), places[:-1], new[0])
+        new[1 if i < asked else 2] += same
+        score[1:] = np.maximum(after, missing)
+        held[:, 1:] = np.where(after >= missing, new, held[:, 1:])
+        # Added terms: the best earlier end, less the terms since then.
+        best = np.maximum.accumulate((score + places) * len(places) + places)
+        score, held = best // len(places) - places, held[:, best % len(places)]
+    first, question, rest = held[:, np.argmax(score)].tolist()
+    return max(first - len(item), 0), question, rest
+
+
 class _Terms(dict):
     """Word as it stands in a text -> number of its term, or -1."""
 
@@ -191,18 +222,25 @@ class ItemIndex:
     def _overlap(self, item: int, passage: list[str]) -> tuple[int, float, float]:
         """First shared word, and found shares of the question and answer."""
         _, own, answer = self.items[item]
-        places = {tuple(passage[i:i + GRAM]): i
-                  for i in range(len(passage) - GRAM, -1, -1)}
-        held, at = np.zeros(len(own), dtype=bool), len(passage)
-        for i in range(len(own) - GRAM + 1):
-            place = places.get(tuple(own[i:i + GRAM]))
-            if place is not None:
-                held[i:i + GRAM] = True
-                at = min(at, place)
-        question = held[:len(own) - answer]
-        # Answers shorter than a run cannot be told from chance words.
-        return (at, float((question if len(question) else held).mean()),
-                float(held[-answer:].mean()) if answer >= GRAM else 1.0)
+        asked = len(own) - answer
+
+        def shares(question: int, rest: int) -> tuple[float, float]:
+            whole = (question + rest) / len(own)
+            # One changed word is much of a short question, and an answer of
+            # few words cannot be told from chance words.
+            return (question / asked if asked >= GRAM else
+                    max(question / asked, whole) if asked else whole,
+                    rest / answer if answer >= GRAM else 1.0)
+
+        # No alignment finds more than the words that the passage has at all.
+        known = set(passage)
+        there = [w in known for w in own]
+        most = shares(sum(there[:asked]), sum(there[asked:]))
+        if most[0] < LEAST_QUESTION or most[1] < LEAST_ANSWER:
+            return 0, *most
+        at, *found = align([self.terms[w] for w in own],
+                           [self.terms.get(w, -1) for w in passage], asked)
+        return at, *shares(*found)
 
 
 def indexes(items: DataFrame) -> Iterator[ItemIndex]:

@@ -95,6 +95,28 @@ def test_short_lines_repeat_only_as_a_whole(spark):
     assert got == {2: [0], 3: [0, 3], 4: [0]}
 
 
+def test_leaks_with_changed_words_are_found():
+    question, answer = words(11, 20), words(12, 7)
+    index = decontaminate.ItemIndex(
+        [(5, " ".join(question) + "? " + " ".join(answer) + ".")])
+    noise = words(13, 200)
+
+    def found(*parts: list[str]) -> list[tuple]:
+        text = " ".join(w for p in (noise, *parts, noise) for w in p)
+        return [(x[0], x[1], *x[3:]) for x in index.search([text])[0]]
+
+    assert found(question, answer) == [(5, 200, 1, 1)]
+    for i in range(7):
+        changed = [*answer[:i], "new", *answer[i + 1:]]
+        assert found(question, changed) == [(5, 200, 1, 6 / 7)]
+        assert found(question[:9], ["other"], question[10:], changed) == [
+            (5, 200, 19 / 20, 6 / 7)]
+    # A missing and an added word, and another answer or the same words mixed.
+    assert found(question[:4], question[5:], answer[:3], ["more"], answer[3:]) == [
+        (5, 200, 19 / 20, 1)]
+    assert not found(question, words(14, 7)) and not found(question[::-1], answer)
+
+
 def test_leaks_are_found_inside_other_text(spark):
     item = " ".join(words(8, 20)) + "? " + " ".join(words(9, 8)) + "."
     noise = " ".join(words(10, 300))
