@@ -4,7 +4,8 @@ Card numbers, phone numbers, IPv4 addresses and dates are replaced by other
 values of the same format: a keyed Feistel network permutes the values within
 their format. So no value remains, two different values never become one, and
 equal values stay equal in every document. E-mail addresses and long hex
-secrets are no numbers; they get keyed digests in their own format.
+secrets are no numbers; they get keyed digests in their own format. A secret
+has one pseudonym in small letters and in capitals, written in the case found.
 
 Only valid values are replaced: card numbers with a right check digit (which
 the pseudonym has too), addresses with parts up to 255, and dates that exist.
@@ -27,8 +28,8 @@ FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}"
              r"(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]{0,63}[0-9])(?=[0-9]{0,63}[a-f])"
-              r"[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]{0,63}[0-9])"
+              r"(?=[0-9]{0,63}[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}"
                r"(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
@@ -125,11 +126,16 @@ def _date(m: Column, key: str) -> Column:
         day, *map(F.lit, DAYS), key).cast("int")).cast("string")
 
 
+def _secret(m: Column, key: str) -> Column:
+    new = F.substring(_digest(key, F.lower(m)), F.lit(1), F.length(m))
+    return F.when(m == F.upper(m), F.upper(new)).otherwise(new)
+
+
 def _kind(m: Column) -> Column:
     """The kind of a match; a pattern may look at what stands around it, so
     the order and the marks in the match decide."""
     return (F.when(m.contains("@"), "email")
-            .when(m.rlike("^[0-9a-f]{32,}$"), "secret")
+            .when(m.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
             .when(m.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
             .when(m.rlike(r"^\d{4}-\d\d-\d\d$"), "date")
             .when(m.rlike(r"^[+(]"), "phone").otherwise("card"))
@@ -140,8 +146,7 @@ def _pseudonym(m: Column, key: str) -> Column:
     kind = _kind(m)
     return (F.when(kind == "email", F.concat(F.lit("u"), F.substring(
                 _digest(key, F.lower(m)), 1, 16), F.lit("@mail.invalid")))
-            .when(kind == "secret", F.substring(
-                _digest(key, m), F.lit(1), F.length(m)))
+            .when(kind == "secret", _secret(m, key))
             .when(kind == "address", _address(m, key))
             .when(kind == "date", _date(m, key))
             .when(kind == "phone", _phone(m, key))

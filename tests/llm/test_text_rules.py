@@ -86,6 +86,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].text == ""
 
 
+def test_secrets_in_capitals_are_replaced_too(spark):
+    secret = "0123456789abcdef" * 2 + "ab"  # made up for the test
+    docs = spark.createDataFrame(
+        [(1, f"token={secret};"), (2, f'TOKEN = "{secret.upper()}"'),
+         (3, f"id {secret[:-2]}AB"), (4, "A" * 32)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    new = got[1].text[6:-1]
+    assert new != secret and len(new) == len(secret) and new == new.lower()
+    assert got[2].text == f'TOKEN = "{new.upper()}"'
+    assert got[3].text == f"id {new}"
+    assert [got[i].kinds for i in (1, 2, 3, 4)] == [["secret"]] * 3 + [[]]
+
+
 def test_feistel_is_a_permutation(spark):
     values = spark.range(17 * 4297).select(pseudonyms.feistel(
         F.col("id"), F.lit(17), F.lit(4297), "key").alias("v"))
