@@ -170,29 +170,27 @@ def _lloyd_pass(work: DataFrame, cols: Sequence[str],
 
 
 def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                n_init: int, seed: int = 42, max_iter: int = 300,
-                tol: float = 0.0) -> list[dict]:
+                n_init: int, seed: int = 42, tol: float = 0.0) -> list[dict]:
     """Fit ``n_init`` k-means starts for every k in ``ks``, all sharing
     each data pass. ``work`` should be cached by the caller.
 
-    With ``tol == 0`` a fit stops only at an exact fixed point. A positive
+    Passes go on until every fit has settled, however many that takes: each one
+    lowers the within-cluster sum, so no assignment comes back. With
+    ``tol == 0`` a fit stops only at an exact fixed point. A positive
     ``tol`` stops it once the summed squared shift of its centres is at most
     ``tol`` (on standardised features this is the usual relative tolerance,
     since every feature has unit variance); its size and within-cluster sum
     then belong to the assignment to the centres it stopped at.
 
     Returns one dict per fit: ``k``, ``start``, ``centres`` (k x d),
-    ``sizes`` and ``sse`` (within-cluster sum of squares at the fixed
-    point, or after ``max_iter`` passes).
+    ``sizes`` and ``sse`` (within-cluster sum of squares).
     """
     specs = [(k, s) for k in ks for s in range(n_init)]
     ks_of = {m: k for m, (k, _) in enumerate(specs)}
     centres = _seed_centres(work, cols, ks_of, seed)
     done: dict[int, dict] = {}
     active = dict(centres)
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         stats = _lloyd_pass(work, cols, active)
         nxt = {}
         for m, c in active.items():
@@ -207,13 +205,6 @@ def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
             else:
                 nxt[m] = new
         active = nxt
-    if active:
-        log.warning("%d k-means fits stopped at %d passes before settling",
-                    len(active), max_iter)
-        stats = _lloyd_pass(work, cols, active)
-        for m, c in active.items():
-            done[m] = {"centres": c, "sizes": stats[m]["n"],
-                       "sse": stats[m]["sse"]}
     return [{"k": specs[m][0], "start": specs[m][1], **done[m]}
             for m in range(len(specs))]
 
@@ -228,8 +219,7 @@ def best_by_k(fits: list[dict]) -> dict[int, dict]:
 
 
 def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
-                  n_init: int = 10, max_iter: int = 300, seed: int = 42
-                  ) -> tuple[DataFrame, np.ndarray]:
+                  n_init: int = 10, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
     """Cluster rows of ``df`` on ``cols``: returns ``df`` with a ``cluster``
     column and the k x len(cols) centre matrix (Lloyd fixed point, best of
     ``n_init`` starts).
@@ -239,8 +229,7 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
     """
     work = df.select(*cols).persist()
     try:
-        fit = best_by_k(kmeans_fits(work, cols, [k], n_init, seed,
-                                    max_iter))[k]
+        fit = best_by_k(kmeans_fits(work, cols, [k], n_init, seed))[k]
     finally:
         work.unpersist()
     empty = int((fit["sizes"] == 0).sum())
@@ -251,20 +240,19 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
 
 
 def inertia_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                 n_init: int = 5, max_iter: int = 300, seed: int = 42,
+                 n_init: int = 5, seed: int = 42,
                  tol: float = 1e-4) -> list[tuple[int, float]]:
     """Best within-cluster sum of squares for each k."""
     work = df.select(*cols).persist()
     try:
-        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, max_iter,
-                                     tol))
+        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, tol))
     finally:
         work.unpersist()
     return [(k, float(best[k]["sse"])) for k in ks]
 
 
 def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                    n_init: int = 5, max_iter: int = 300, seed: int = 42,
+                    n_init: int = 5, seed: int = 42,
                     tol: float = 1e-4) -> list[tuple[int, float]]:
     """Mean silhouette (squared Euclidean) of the best k-means fit per k.
 
@@ -275,8 +263,7 @@ def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
     """
     work = df.select(*cols).persist()
     try:
-        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, max_iter,
-                                     tol))
+        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, tol))
         vec = assemble(work, cols).select(*cols, "features")
         out = []
         for k in ks:

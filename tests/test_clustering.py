@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
+from orderlens.operators import clustering
 from orderlens.operators.clustering import (covariance_matrix,
                                             inertia_by_k, kmeans_assign,
                                             principal_components)
@@ -30,6 +32,30 @@ def test_kmeans_result_is_a_fixed_point(spark):
     assert np.allclose(d[np.arange(len(pts)), labels], d.min(axis=1))
 
 
+def test_slow_fits_settle_too(monkeypatch):
+    # Centres that start at one end of an even line take hundreds of passes.
+    x = np.linspace(0.0, 1.0, 3000)
+    rows, passes = pd.DataFrame({"x": x}), []
+
+    def local_pass(work, cols, fits):
+        passes.append(len(fits))
+        out = next(clustering._partial_sums(fits, cols)(iter([work])))
+        stats = {m: {"n": np.zeros(len(c)), "sum": np.zeros((len(c), 1)),
+                     "sse": out["sse"].sum()} for m, c in fits.items()}
+        for r in out.itertuples():
+            stats[r.m]["n"][r.j], stats[r.m]["sum"][r.j] = r.n, r.s0
+        return stats
+
+    monkeypatch.setattr(clustering, "_lloyd_pass", local_pass)
+    monkeypatch.setattr(clustering, "_seed_centres",
+                        lambda *_: {0: x[:20, None].copy()})
+    centres = clustering.kmeans_fits(rows, ["x"], [20], 1)[0]["centres"]
+    nearest = np.abs(x[:, None] - centres[:, 0]).argmin(axis=1)
+    assert len(passes) > 300
+    assert np.allclose(centres[:, 0], [x[nearest == j].mean() for j in range(20)],
+                       rtol=0, atol=1e-9)
+
+
 def test_inertia_falls_with_k(spark):
     df, pts = _blobs(spark)
     sse = dict(inertia_by_k(df, ["x", "y"], [1, 2, 3], n_init=2))
