@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,6 +198,66 @@ def breakeven_aov(orders: DataFrame) -> DataFrame:
         F.bround(F.col("rate") * 100, 2).alias("disc_rate_pct"))
 
 
+BASKET_EDGES = (2, 5, 10)
+
+
+def basket_band(items: Column, edges: tuple[int, int, int] = BASKET_EDGES) -> Column:
+    """Basket size by the upper edges of the first three bands; null below one item."""
+    small, medium, large = edges
+    return F.when(items < 1, F.lit(None)) \
+        .when(items <= small, f"Small (1-{small} items)") \
+        .when(items <= medium, f"Medium ({small + 1}-{medium} items)") \
+        .when(items <= large, f"Large ({medium + 1}-{large} items)") \
+        .when(items > large, f"Bulk ({large}+ items)")
+
+
+def _with_breakeven(grouped: DataFrame, cost_per_km: float, ops: float,
+                    discount: float) -> DataFrame:
+    """Add break-even value, gap and flag to rows with ``orders`` and the sums
+    ``value``, ``km`` and ``discounted``."""
+    mean = lambda total: F.col(total).cast("double") / F.col("orders")
+    left = 1 - ops - discount * mean("discounted")
+    gap = F.col("current_aov") - F.col("breakeven_aov")
+    return grouped.withColumns({
+        "current_aov": mean("value"), "avg_distance_km": mean("km"),
+        "discount_rate_pct": 100 * mean("discounted"),
+        "breakeven_aov": F.when(left > 0, cost_per_km * mean("km") / left)}) \
+        .withColumn("aov_gap", gap).withColumn("is_profitable", F.when(
+            F.col("aov_gap") > 0, "Yes").when(F.col("aov_gap").isNotNull(), "No"))
+
+
+def _breakeven_sums() -> list[Column]:
+    return [rows().alias("orders"), F.sum("order_value").alias("value"),
+            F.sum("distance_km").alias("km"), F.sum("is_discounted").alias("discounted")]
+
+
+def basket_breakeven(orders: DataFrame, edges: tuple[int, int, int] = BASKET_EDGES,
+                     cost_per_km: float = DELIVERY_COST_PER_KM) -> DataFrame:
+    """Order value against break-even value per company and basket band, with a row
+    ``All`` per company, all from one pass."""
+    banded = orders.withColumn("band", basket_band(F.col("items_count"), edges))
+    grouped = banded.groupingSets([["company", "band"], ["company"]], "company", "band") \
+        .agg(F.grouping("band").alias("is_all"), *_breakeven_sums())
+    every = F.sum(F.when(F.col("is_all") == 1, F.col("orders"))).over(
+        Window.partitionBy("company"))
+    return _with_breakeven(grouped, cost_per_km, float(OPS_COST_PCT),
+                           float(DISCOUNT_VALUE_PCT)).select(
+        "company", F.when(F.col("is_all") == 1, "All").otherwise(F.col("band"))
+        .alias("basket_size_bucket"), "orders",
+        (100 * F.col("orders") / every).alias("pct_of_company"),
+        "current_aov", "breakeven_aov", "aov_gap", "is_profitable")
+
+
+def breakeven_gap(orders: DataFrame, cost_per_km: float = DELIVERY_COST_PER_KM,
+                  ops: float = float(OPS_COST_PCT),
+                  discount: float = float(DISCOUNT_VALUE_PCT)) -> DataFrame:
+    """How far each company's order value lies above the one that pays for itself."""
+    grouped = orders.groupBy("company").agg(*_breakeven_sums())
+    return _with_breakeven(grouped, cost_per_km, ops, discount).select(
+        "company", "current_aov", "breakeven_aov", "aov_gap", "avg_distance_km",
+        "discount_rate_pct", "is_profitable")
+
+
 def margin_sensitivity_grid(orders: DataFrame,
                             rates: tuple[int, ...] = GRID_DISCOUNT_RATES,
                             costs: tuple[int, ...] = GRID_COSTS_PER_KM
@@ -362,3 +422,11 @@ def margin_sensitivity_grid_from(spark: SparkSession, base: str) -> DataFrame:
 
 def margin_scenarios_expected_from(spark: SparkSession, base: str) -> DataFrame:
     return margin_scenarios_expected(orders_from(spark, base))
+
+
+def basket_breakeven_from(spark: SparkSession, base: str) -> DataFrame:
+    return basket_breakeven(orders_from(spark, base))
+
+
+def breakeven_gap_from(spark: SparkSession, base: str) -> DataFrame:
+    return breakeven_gap(orders_from(spark, base))

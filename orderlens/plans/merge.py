@@ -6,9 +6,10 @@ with a smaller ``ingest_seq``; anything else is ignored. So the order of the
 batches does not matter and re-applying one changes nothing, and a run merges all
 pending days in one pass.
 
-A log keeps the number of rows of each day that the target holds. A day is
-pending while the feed has another number of rows for it, so rows that arrive
-after their day was applied are merged by the next run.
+A log keeps the number of rows and a checksum of each day that was merged. A day is
+pending while the feed has no entry with the same rows, so rows that arrive after
+their day was applied are merged by the next run, whether the feed repeats the
+earlier ones or not.
 
 The target is stored as numbered versions: a run reads the last version, writes
 the next one and then records its days. A version that a failed run left behind
@@ -19,7 +20,7 @@ holding the keys concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import yes_flag
@@ -34,6 +35,15 @@ TARGET_COLUMNS = (
     "delivery_partner_rating")
 
 
+LOG = "day date, rows long, checksum decimal(38,0), version int"
+
+
+def checksum(rows: DataFrame) -> Column:
+    """Sum of the rows' hashes, the same in whatever order they come."""
+    return F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")) \
+        .cast("decimal(38,0)").alias("checksum")
+
+
 def target_rows(feed_rows: DataFrame, brand_alias: DataFrame) -> DataFrame:
     """Feed rows in target layout: brand, city and discount flag conformed,
     other columns unchanged (nulls kept)."""
@@ -56,14 +66,12 @@ def apply_daily_batches(spark: SparkSession, feed: DataFrame,
     base = target_dir.rstrip("/")
     log_path = f"{base}/_applied"
     log = (spark.read.parquet(log_path) if path_exists(spark, log_path) else
-           spark.createDataFrame([], "day date, rows long, version int"))
+           spark.createDataFrame([], LOG))
     version = log.agg(F.max("version")).first()[0] or 0
-    held = log.groupBy("day").agg(F.max_by("rows", "version").alias("held"))
     dated = feed.withColumn("day", F.to_date("loaded_at"))
-    pending = (dated.groupBy("day").agg(F.count("*").alias("rows"))
-               .join(held, "day", "left")
-               .where(~F.col("rows").eqNullSafe(F.col("held")))
-               .select("day", "rows").collect())  # one row for each day
+    pending = (dated.groupBy("day").agg(F.count("*").alias("rows"), checksum(feed))
+               .join(log, ["day", "rows", "checksum"], "left_anti")
+               .select("day", "rows", "checksum").collect())  # one row for each day
     target = (spark.read.parquet(f"{base}/v={version}") if version
               else target_rows(feed.limit(0), brand_alias))
     if pending:

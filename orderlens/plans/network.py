@@ -22,6 +22,7 @@ from orderlens.operators.scoring import min_max
 from orderlens.operators.shares import share_pct, top_n
 from orderlens.plans.census import census_from
 from orderlens.plans.measures import rows
+from orderlens.plans.orders import orders_from
 from orderlens.plans.stores import stores_from
 from orderlens.sources.tables import read_table
 
@@ -249,6 +250,32 @@ def expansion_top10(priority: DataFrame, n: int = 10) -> DataFrame:
                          "stores", "expansion_priority")
 
 
+def city_demand_supply(orders: DataFrame, stores: DataFrame, census: DataFrame,
+                       overrides: DataFrame) -> DataFrame:
+    """Each company's orders in a city beside its stores there and the city's people.
+
+    Both sides are counted per city first, so only their small results meet.
+    """
+    key = F.upper(trim_blanks(F.col("city"))).alias("city_key")
+    demand = orders.groupBy("company", key).agg(
+        rows().alias("orders"), F.sum("order_value").cast("double").alias("revenue"))
+    supply = stores.groupBy("company", key).agg(rows().alias("stores"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    cities = demand.unionByName(supply, allowMissingColumns=True) \
+        .where("city_key <> 'UNKNOWN'").groupBy("company", "city_key").agg(
+            total("orders"), total("revenue"), total("stores"))
+    people = census.groupBy(F.upper(trim_blanks(F.col("district_name"))).alias("district")) \
+        .agg(F.max("urban_population").alias("urban_population"))
+    keyed = replace_from_lookup(cities, F.col("city_key"), "district_key", overrides,
+                                "city_key", "district_key")
+    return keyed.join(people, F.col("district_key") == F.col("district"), "left").select(
+        "company", "city_key", "orders", "revenue", "stores",
+        (F.col("orders") / F.nullif("stores", F.lit(0))).alias("orders_per_store"),
+        "urban_population",
+        (F.col("stores") / (F.nullif("urban_population", F.lit(0)) / 1_000_000))
+        .alias("stores_per_million_people"))
+
+
 # ---- (spark, base) entry points --------------------------------------------
 
 def density_census_from(spark: SparkSession, base: str) -> DataFrame:
@@ -313,3 +340,9 @@ def expansion_priority_from(spark: SparkSession, base: str) -> DataFrame:
 
 def expansion_top10_from(spark: SparkSession, base: str) -> DataFrame:
     return expansion_top10(expansion_priority(density_census_from(spark, base)))
+
+
+def city_demand_supply_from(spark: SparkSession, base: str) -> DataFrame:
+    return city_demand_supply(orders_from(spark, base), stores_from(spark, base),
+                              census_from(spark, base),
+                              read_table(spark, base, "district_override"))

@@ -251,3 +251,32 @@ def customer_class_mix(co: DataFrame, occasional: int = 3,
 
 def customer_class_mix_from(spark: SparkSession, base: str) -> DataFrame:
     return customer_class_mix(customer_orders_from(spark, base))
+
+
+#: Letters, combining marks and digits of any script.
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def feedback_refund_words(co: DataFrame) -> DataFrame:
+    """Orders whose feedback has a word, and how much likelier their refund is than for
+    all orders with feedback of the company (``lift``).
+
+    An order counts once per word. Counts are added up in each task first, so words
+    that nearly every order has don't load a single one.
+    """
+    told = co.where("customer_feedback is not null")
+    words = F.transform(F.regexp_extract_all("customer_feedback", F.lit(WORD), 0), F.lower)
+    rate = 100 * F.sum("had_refund") / F.count("*")
+    usual = told.groupBy(F.col("company").alias("of")).agg(rate.alias("usual"))
+    return told.select("company", "had_refund",
+                       F.explode(F.array_distinct(words)).alias("word")) \
+        .groupBy("company", "word").agg(
+            F.count("*").alias("orders"), F.sum("had_refund").alias("refunds"),
+            rate.alias("refund_rate_pct")) \
+        .join(usual, F.col("company").eqNullSafe(F.col("of"))).select(
+            "company", "word", "orders", "refunds", "refund_rate_pct",
+            (F.col("refund_rate_pct") / F.nullif("usual", F.lit(0.0))).alias("lift"))
+
+
+def feedback_refund_words_from(spark: SparkSession, base: str) -> DataFrame:
+    return feedback_refund_words(customer_orders_from(spark, base))

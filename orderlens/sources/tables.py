@@ -32,6 +32,9 @@ FEEDBACK_FEED = _schema(
     ("customer_feedback", _S), ("service_rating", _I),
     ("delivery_delay", _S), ("refund_requested", _S))
 
+ORDER_CUSTOMERS = _schema(("order_id", _L), ("customer_id", _L),
+                          ("ordered_on", T.DateType()))
+
 STORE_FEED_A = _schema(("id", _L), ("lat", _D), ("lng", _D), ("accuracy", _D))
 STORE_FEED_B = _schema(("id", _L), ("locality", _S), ("lat", _D), ("lng", _D))
 STORE_FEED_C = _schema(("id", _L), ("name", _S), ("city", _S), ("lat", _D),
@@ -51,6 +54,7 @@ BRAND_ALIAS = _schema(("raw_name", _S), ("company", _S))
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_feed": ORDER_FEED,
     "feedback_feed": FEEDBACK_FEED,
+    "order_customers": ORDER_CUSTOMERS,
     "store_feed_a": STORE_FEED_A,
     "store_feed_b": STORE_FEED_B,
     "store_feed_c": STORE_FEED_C,

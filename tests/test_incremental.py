@@ -28,6 +28,22 @@ def test_merge_takes_rows_that_arrive_after_their_day(spark, odd_dir, scratch):
     assert len(whole) == feed.select("order_id").distinct().count()
 
 
+def test_merge_takes_feeds_with_only_new_rows(spark, odd_dir, scratch):
+    feed = read_table(spark, odd_dir, "order_feed")
+    alias = read_table(spark, odd_dir, "brand_alias")
+    day = feed.groupBy(F.to_date("loaded_at").alias("day")).count() \
+        .where("day is not null").orderBy(F.desc("count")).first().day
+    ids = [r.order_id for r in feed.where(F.to_date("loaded_at") == day)
+           .select("order_id").distinct().orderBy("order_id").limit(2).collect()]
+    for order in ids:
+        # One row each time, so the day's number of rows stays the same.
+        one = feed.where((F.col("order_id") == order) & (F.to_date("loaded_at") == day)) \
+            .limit(1)
+        merged = apply_daily_batches(spark, one, alias, f"{scratch}/new")
+    assert [r[0] for r in target(merged)] == ids
+    assert {r[2] for r in target(merged)} == {1}
+
+
 def test_late_rows_do_not_depend_on_the_files(spark, odd_dir, scratch):
     feed = read_table(spark, odd_dir, "order_feed")
     alias = read_table(spark, odd_dir, "brand_alias")
