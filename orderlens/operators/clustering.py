@@ -1,18 +1,15 @@
 """K-means and PCA on a few numeric columns, distributed.
 
-K-means runs many fits at once: every (k, start) pair of a sweep shares each
-pass over the data. A pass is one ``mapInPandas`` stage in which every task
+K-means starts on a random sample of bounded size: there every start of every k
+settles in memory, and the best start of each k goes on over all rows. All ks share
+each pass over the data. A pass is one ``mapInPandas`` stage in which every task
 assigns its rows to the nearest centre of every fit with numpy and emits only
-per-centre partial sums (count, coordinate sums, squared distances); a
-groupBy adds the partials, so the shuffle and the driver see at most
-(fits x k) rows whatever the data size. Seeding is k-means++ done the same
-way: one pass per centre picks, for every fit at once, a row with
-probability proportional to its squared distance to the chosen centres
-(weighted sampling by largest ``log(u) / w``).
+per-centre partial sums (count, coordinate sums, squared distances); a groupBy adds
+the partials, so the shuffle and the driver see at most one row per centre and task.
 
 Lloyd passes repeat until no centre moves, so the result is a fixed point:
 each row's centre is its nearest one and each centre is the mean of its
-rows. Only centres and a 6x6 covariance matrix ever reach the driver.
+rows. Besides the sample, only centres and a 6x6 covariance matrix reach the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +29,9 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
+#: Rows on which the starts of k-means compete, about.
+SAMPLE_ROWS = 10_000
+
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features"
              ) -> DataFrame:
@@ -53,7 +53,10 @@ def nearest_centre(cols: Sequence[str], centres: np.ndarray) -> Column:
 
 def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances of rows ``x`` (n x d) to ``centres`` (k x d)."""
-    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    dists = np.zeros((len(x), len(centres)))
+    for feature, at in zip(x.T, centres.T):
+        dists += (feature[:, None] - at) ** 2
+    return dists
 
 
 def _partial_sums(fits: dict[int, np.ndarray], cols: Sequence[str]):
@@ -86,65 +89,39 @@ def _partial_sums(fits: dict[int, np.ndarray], cols: Sequence[str]):
     return run
 
 
-def _weighted_pick(fits: dict[int, np.ndarray], cols: Sequence[str],
-                   seed: int, step: int):
-    """Task function: per fit, this task's candidate row for the next
-    k-means++ centre with its sampling key ``log(u) / D^2``. A fit with no
-    centre yet samples uniformly."""
-    d = len(cols)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        best = {m: (-np.inf, None) for m in fits}
-        for b, pdf in enumerate(batches):
-            x = pdf[list(cols)].to_numpy(dtype=float)
-            if len(x) == 0:
-                continue
-            for m, centres in fits.items():
-                rng = np.random.default_rng([seed, m, step, part, b])
-                logu = np.log(rng.random(len(x)) + 1e-300)
-                if len(centres) == 0:
-                    key = logu
-                else:
-                    w = _sq_dists(x, centres).min(axis=1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, logu / np.where(w > 0, w, 1.0),
-                                       -np.inf)
-                i = int(np.argmax(key))
-                if key[i] > best[m][0]:
-                    best[m] = (float(key[i]), x[i])
-        rows = [(m, key, *map(float, p)) for m, (key, p) in best.items()
-                if p is not None]
-        yield pd.DataFrame(rows, columns=["m", "key",
-                                          *[f"x{i}" for i in range(d)]])
-    return run
-
+def _settle(x: np.ndarray, k: int, rng: np.random.Generator
+            ) -> tuple[float, np.ndarray]:
+    """Sum of squares and centres of one k-means start on rows held in memory.
 
-def _seed_centres(work: DataFrame, cols: Sequence[str],
-                  ks: dict[int, int], seed: int) -> dict[int, np.ndarray]:
-    """k-means++ seeding for every fit ``m`` (with ``ks[m]`` centres), one
-    distributed pass per centre index."""
-    d = len(cols)
-    out_schema = T.StructType(
-        [T.StructField("m", T.IntegerType()), T.StructField("key", T.DoubleType())]
-        + [T.StructField(f"x{i}", T.DoubleType()) for i in range(d)])
-    centres = {m: np.zeros((0, d)) for m in ks}
-    for step in range(max(ks.values())):
-        active = {m: c for m, c in centres.items() if len(c) < ks[m]}
-        picks = (work.mapInPandas(_weighted_pick(active, cols, seed, step),
-                                  out_schema)
-                 .groupBy("m")
-                 .agg(F.max_by(F.array(*[f"x{i}" for i in range(d)]),
-                               "key").alias("x"))
-                 .collect())
-        for r in picks:
-            centres[r["m"]] = np.vstack([centres[r["m"]], np.array(r["x"])])
-        for m in active:
-            while len(centres[m]) <= step:
-                # Fewer distinct rows than centres: repeat the last centre.
-                centres[m] = np.vstack([centres[m], centres[m][-1:]])
-    return centres
+    Centres are first drawn with a chance in proportion to the squared distance to
+    those drawn before (k-means++).
+    """
+    centres = x[rng.integers(len(x), size=1)]
+    while len(centres) < k:
+        far = _sq_dists(x, centres).min(axis=1)
+        chance = far / far.sum() if far.any() else None
+        centres = np.vstack([centres, x[rng.choice(len(x), p=chance)]])
+    before = np.inf
+    while True:
+        dists = _sq_dists(x, centres)
+        nearest, total = dists.argmin(axis=1), dists.min(axis=1).sum()
+        if total >= before * (1 - 1e-4):
+            return total, centres
+        before, n = total, np.bincount(nearest, minlength=k)
+        means = np.stack([np.bincount(nearest, weights=f, minlength=k) for f in x.T], 1)
+        centres = np.where(n[:, None] > 0, means / np.maximum(n, 1)[:, None], centres)
+
+
+def _seed_centres(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
+                  n_init: int, seed: int) -> dict[int, np.ndarray]:
+    """The best of ``n_init`` starts on a sample, for each of ``ks`` by its position."""
+    share = min(1.0, SAMPLE_ROWS / max(work.count(), 1))
+    x = work.sample(share, seed).toPandas().to_numpy(dtype=float)
+    if not len(x):
+        x = np.zeros((1, len(cols)))
+    return {m: min((_settle(x, k, np.random.default_rng([seed, k, start]))
+                    for start in range(n_init)), key=lambda fit: fit[0])[1]
+            for m, k in enumerate(ks)}
 
 
 def _lloyd_pass(work: DataFrame, cols: Sequence[str],
@@ -171,8 +148,8 @@ def _lloyd_pass(work: DataFrame, cols: Sequence[str],
 
 def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
                 n_init: int, seed: int = 42, tol: float = 0.0) -> list[dict]:
-    """Fit ``n_init`` k-means starts for every k in ``ks``, all sharing
-    each data pass. ``work`` should be cached by the caller.
+    """Fit k-means for every k in ``ks``, all sharing each data pass. Of ``n_init``
+    starts the best on a sample is used. ``work`` should be cached by the caller.
 
     Passes go on until every fit has settled, however many that takes: each one
     lowers the within-cluster sum, so no assignment comes back. With
@@ -182,12 +159,16 @@ def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
     since every feature has unit variance); its size and within-cluster sum
     then belong to the assignment to the centres it stopped at.
 
-    Returns one dict per fit: ``k``, ``start``, ``centres`` (k x d),
-    ``sizes`` and ``sse`` (within-cluster sum of squares).
+    Returns one dict per k: ``k``, ``centres`` (k x d), ``sizes`` and ``sse``
+    (within-cluster sum of squares).
     """
-    specs = [(k, s) for k in ks for s in range(n_init)]
-    ks_of = {m: k for m, (k, _) in enumerate(specs)}
-    centres = _seed_centres(work, cols, ks_of, seed)
+    settled = _refine(work, cols, _seed_centres(work, cols, ks, n_init, seed), tol)
+    return [{"k": k, **settled[m]} for m, k in enumerate(ks)]
+
+
+def _refine(work: DataFrame, cols: Sequence[str], centres: dict[int, np.ndarray],
+            tol: float = 0.0) -> dict[int, dict]:
+    """Passes over all rows from the given centres until every fit has settled."""
     done: dict[int, dict] = {}
     active = dict(centres)
     while active:
@@ -205,31 +186,59 @@ def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
             else:
                 nxt[m] = new
         active = nxt
-    return [{"k": specs[m][0], "start": specs[m][1], **done[m]}
-            for m in range(len(specs))]
+    return done
+
 
+def _after_best_move(work: DataFrame, cols: Sequence[str], fit: dict) -> np.ndarray | None:
+    """Centres after the single change of cluster that lowers the sum of squares most;
+    None if there is none.
 
-def best_by_k(fits: list[dict]) -> dict[int, dict]:
-    """Lowest within-cluster sum of squares per k."""
-    best: dict[int, dict] = {}
-    for f in fits:
-        if f["k"] not in best or f["sse"] < best[f["k"]]["sse"]:
-            best[f["k"]] = f
-    return best
+    A row pulls its own centre towards itself, so another cluster can be the better one
+    although its centre is no nearer.
+    """
+    centres, n = fit["centres"], fit["sizes"]
+    leaves = np.where(n > 1, n / np.maximum(n - 1, 1), 0.0)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            if not len(x):
+                continue
+            dists, rows = _sq_dists(x, centres), np.arange(len(x))
+            own = dists.argmin(axis=1)
+            gain = dists[rows, own] * leaves[own]
+            joins = dists * (n / (n + 1))
+            joins[rows, own] = np.inf
+            gain = gain - joins.min(axis=1)
+            i = int(gain.argmax())
+            yield pd.DataFrame({"gain": [gain[i]], "own": [own[i]],
+                                "other": [joins[i].argmin()], "x": [x[i].tolist()]})
+
+    top = work.select(*cols).mapInPandas(
+        best, "gain double, own int, other int, x array<double>") \
+        .agg(F.max(F.struct("gain", "own", "other", "x")).alias("top")).first()["top"]
+    if top is None or top.gain <= 1e-12:
+        return None
+    moved, x = centres.copy(), np.array(top.x)
+    moved[top.own] += (moved[top.own] - x) / (n[top.own] - 1)
+    moved[top.other] += (x - moved[top.other]) / (n[top.other] + 1)
+    return moved
 
 
 def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
                   n_init: int = 10, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
     """Cluster rows of ``df`` on ``cols``: returns ``df`` with a ``cluster``
-    column and the k x len(cols) centre matrix (Lloyd fixed point, best of
-    ``n_init`` starts).
+    column and the k x len(cols) centre matrix. Each row's centre is the nearest, and
+    no row can change its cluster and lower the sum of squares.
 
     The feature columns are cached while fitting, so each pass reads them
     from memory instead of re-running the plan that produced them.
     """
     work = df.select(*cols).persist()
     try:
-        fit = best_by_k(kmeans_fits(work, cols, [k], n_init, seed))[k]
+        fit = kmeans_fits(work, cols, [k], n_init, seed)[0]
+        while (moved := _after_best_move(work, cols, fit)) is not None:
+            fit = _refine(work, cols, {0: moved})[0]
     finally:
         work.unpersist()
     empty = int((fit["sizes"] == 0).sum())
@@ -240,19 +249,19 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
 
 
 def inertia_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                 n_init: int = 5, seed: int = 42,
+                 n_init: int = 10, seed: int = 42,
                  tol: float = 1e-4) -> list[tuple[int, float]]:
     """Best within-cluster sum of squares for each k."""
     work = df.select(*cols).persist()
     try:
-        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, tol))
+        fits = kmeans_fits(work, cols, ks, n_init, seed, tol)
     finally:
         work.unpersist()
-    return [(k, float(best[k]["sse"])) for k in ks]
+    return [(fit["k"], float(fit["sse"])) for fit in fits]
 
 
 def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
-                    n_init: int = 5, seed: int = 42,
+                    n_init: int = 10, seed: int = 42,
                     tol: float = 1e-4) -> list[tuple[int, float]]:
     """Mean silhouette (squared Euclidean) of the best k-means fit per k.
 
@@ -263,7 +272,7 @@ def silhouette_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],
     """
     work = df.select(*cols).persist()
     try:
-        best = best_by_k(kmeans_fits(work, cols, ks, n_init, seed, tol))
+        best = {fit["k"]: fit for fit in kmeans_fits(work, cols, ks, n_init, seed, tol)}
         vec = assemble(work, cols).select(*cols, "features")
         out = []
         for k in ks:

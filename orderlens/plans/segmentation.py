@@ -127,7 +127,7 @@ def segment_mix_by_company(labelled: DataFrame) -> DataFrame:
         .withColumn("pct_of_company", share_pct("orders", ["company"]))
 
 
-def kmeans_elbow(orders: DataFrame, ks=ELBOW_KS, n_init: int = 5,
+def kmeans_elbow(orders: DataFrame, ks=ELBOW_KS, n_init: int = 10,
                  seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares on the scaled features per k."""
     scaled = feature_scaling(segment_features(orders))
@@ -137,7 +137,7 @@ def kmeans_elbow(orders: DataFrame, ks=ELBOW_KS, n_init: int = 5,
                                  "k int, inertia double")
 
 
-def silhouette_scan(orders: DataFrame, ks=SILHOUETTE_KS, n_init: int = 5,
+def silhouette_scan(orders: DataFrame, ks=SILHOUETTE_KS, n_init: int = 10,
                     seed: int = 42) -> DataFrame:
     """Silhouette per k over all segment rows; best_k marks the maximum."""
     scaled = feature_scaling(segment_features(orders))

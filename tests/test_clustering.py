@@ -32,6 +32,19 @@ def test_kmeans_result_is_a_fixed_point(spark):
     assert np.allclose(d[np.arange(len(pts)), labels], d.min(axis=1))
 
 
+def test_no_row_can_move_and_lower_the_sum(spark):
+    # The row at 0 is as near to the pair as to the crowd, which it pulls along less.
+    x = [-1.0, 0.0] + [0.6] * 40 + [0.58, 0.62] * 5
+    df = spark.createDataFrame([(v,) for v in x], "x double")
+    rows = kmeans_assign(df, ["x"], 2, n_init=3)[0].collect()
+    groups = lambda labels: [[r.x for r, c in zip(rows, labels) if c == j] for j in (0, 1)]
+    total = lambda labels: sum(len(g) * np.var(g) for g in groups(labels) if g)
+    labels = [r.cluster for r in rows]
+    least = total(labels)
+    for i, own in enumerate(labels):
+        assert total(labels[:i] + [1 - own] + labels[i + 1:]) >= least - 1e-9
+
+
 def test_slow_fits_settle_too(monkeypatch):
     # Centres that start at one end of an even line take hundreds of passes.
     x = np.linspace(0.0, 1.0, 3000)
