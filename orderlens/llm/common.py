@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,17 +34,28 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-#: Folders of the tables that this process has staged and not yet removed.
-_STAGED: list[str] = []
+#: Folders of the tables staged in the innermost ``staging`` block of this thread.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
-def remove_staged(spark: SparkSession) -> None:
-    """Delete the tables that this process has staged.
+@contextmanager
+def staging() -> Iterator[list[str]]:
+    """Collect the folders of the tables that are staged inside the block."""
+    folders: list[str] = []
+    outer = _STAGED.set(folders)
+    try:
+        yield folders
+    finally:
+        _STAGED.reset(outer)
+
+
+def remove_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Delete the tables that a ``staging`` block collected.
 
     Call it when all results that were made from them are stored.
     """
-    while _STAGED:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
@@ -58,7 +72,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    _STAGED.append(path)
+    folders = _STAGED.get()
+    if folders is not None:
+        folders.append(path)
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:

@@ -5,7 +5,9 @@ words stand in a known notice. A match votes for the diagonal "place in the
 text minus place in the notice". Votes on one diagonal, or on diagonals a few
 words apart where words were added or left out, belong to one copy of the
 notice. The copy counts when the words that its votes confirm make up at
-least ``LEAST_SHARE`` of both the notice and the span they stand in.
+least ``LEAST_SHARE`` of both the notice and the span they stand in, and when the words
+that set the notice apart from its relatives (``GNU Lesser``, ``version 2``) stand
+in one of the matching runs. So versions and variants get no label but their own.
 
 Nulls and empty texts have no words and no labels. Repeated rows each get a
 result. Words are runs of ASCII letters, digits and characters beyond ASCII;
@@ -14,6 +16,7 @@ A-Z and a-z are alike.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,27 +32,63 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache",
            "cc by": "cc-by", "mit license": "mit"}
 
-#: License notices as projects print them, and the label of each.
-NOTICES = {
-    "gpl-3.0": "This work is licensed under the GNU General Public License, "
-               "version 3.",
-    "gpl-3.0-notice": "This program is free software: you can redistribute it "
-               "and/or modify it under the terms of the GNU General Public "
-               "License as published by the Free Software Foundation, either "
-               "version 3 of the License, or (at your option) any later "
-               "version.",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "mit": "Released under the MIT License.",
-    "mit-notice": "Permission is hereby granted, free of charge, to any person "
-               "obtaining a copy of this software and associated documentation "
-               "files, to deal in the Software without restriction",
-    "bsd-notice": "Redistribution and use in source and binary forms, with or "
-               "without modification, are permitted provided that the following "
-               "conditions are met",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-}
+#: Members of the GNU family: label, name, version as printed.
+GNU = (("gpl", "General", "2"), ("gpl", "General", "3"), ("lgpl", "Lesser General", "2.1"),
+       ("lgpl", "Lesser General", "3"), ("agpl", "Affero General", "3"))
+#: Creative Commons variants by their short and long names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    """The notice and the short form of each member, with deciding words marked."""
+    made = []
+    for family, name, version in GNU:
+        kind = f"[GNU {name}] Public License"
+        label = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+        made += [
+            (label, f"This work is licensed under the {kind}, [version {version}]."),
+            (label, f"Licensed under the [GNU {name} Public License v{version}]."),
+            (label, "you can redistribute it and/or modify it under the terms of the "
+                    f"{kind} as published by the Free Software Foundation, either "
+                    f"[version {version}] of the License, or (at your option) any later "
+                    "version.")]
+    return made
+
+
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    return [notice for short, long in CREATIVE_COMMONS.items()
+            for version in ("2.0", "2.5", "3.0", "4.0")
+            for notice in (
+                (f"cc-{short.lower()}-{version}", f"Licensed under [CC {short} {version}]."),
+                (f"cc-{short.lower()}-{version}",
+                 f"licensed under a [Creative Commons {long} {version}]"))]
+
+
+#: License notices as projects print them, each with its label. Words in brackets are
+#: in no other license's notice.
+NOTICES = [
+    *_gnu_notices(), *_creative_commons_notices(),
+    ("apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("apache-2.0", 'Licensed under the [Apache License, Version 2.0] (the "License"); you '
+                   "may not use this file except in compliance with the License."),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public "
+                "License, v. 2.0]."),
+    ("mit", "Released under the [MIT License]."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+            "this software and associated documentation files (the \"Software\"), to deal in "
+            "the Software without restriction"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any "
+            "purpose with or without fee is hereby granted"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without "
+            "modification, are permitted provided that the following conditions are met"),
+    ("cc0-1.0", "To the extent possible under law, the author has waived all copyright and "
+                "related or neighboring rights to this work"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+]
 
 GRAM = 5
 LEAST_SHARE = 0.8
@@ -101,14 +140,27 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
         F.concat(*[labelled(*x) for x in phrases.items()]).alias("found"))
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
-    """Copies of the notices: doc_id, text_key, label, start, length, share."""
-    spark = docs.sparkSession
-    template = (spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"))
-        for label, text in notices.items()])).alias("t"))
-        .select("t.label", _words(F.col("t.text")).alias("words"))
-        .select("label", F.size("words").alias("size"),
+def _deciding(notice: str) -> list[tuple[int, int]]:
+    """First and last word of each part in brackets, in pieces of ``GRAM`` words."""
+    count = lambda text: len([w for w in re.split(NOT_WORD, text.lower()) if w])
+    pieces = []
+    for part in re.finditer(r"\[[^]]*\]", notice):
+        first, last = count(notice[:part.start()]), count(notice[:part.end()]) - 1
+        pieces += [(i, min(last, i + GRAM - 1))
+                   for i in range(first, max(first, last - GRAM + 1) + 1)]
+    return pieces
+
+
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """Copies of the notices: doc_id, text_key, label, start, length, share.
+
+    A copy without the notice's deciding words is none.
+    """
+    template = (docs.sparkSession.createDataFrame(
+        [(i, label, text, _deciding(text)) for i, (label, text) in enumerate(notices)],
+        "notice int, label string, text string, deciding array<struct<first:int,last:int>>")
+        .select("notice", "label", "deciding", _words(F.col("text")).alias("words"))
+        .select("notice", "label", "deciding", F.size("words").alias("size"),
                 F.posexplode(_grams("words")).alias("there", "gram")))
     grams = (docs.select(*_row_key(), _words(F.col("text")).alias("words"))
              .select("doc_id", "text_key",
@@ -116,7 +168,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
     # The notices are an argument of a few KB, so each task can hold them.
     votes = (grams.join(F.broadcast(template), "gram")
              .withColumn("diagonal", F.col("here") - F.col("there")))
-    copy = ["doc_id", "text_key", "label", "size"]
+    copy = ["doc_id", "text_key", "notice", "label", "size", "deciding"]
     diagonals = votes.groupBy(*copy, "diagonal").agg(
         F.min("here").alias("first"), F.max("here").alias("last"),
         F.collect_set("there").alias("there"))
@@ -131,14 +183,16 @@ def find_notices(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
                   F.flatten(F.collect_list("there")).alias("there")))
     confirmed = F.size(F.array_distinct(F.flatten(F.transform(
         "there", lambda i: F.sequence(i, i + GRAM - 1)))))
-    return merged.select(
+    decided = F.forall("deciding", lambda part: F.exists("there", lambda i: (
+        i <= part["first"]) & (i + GRAM > part["last"])))
+    return merged.where(decided).select(
         "doc_id", "text_key", "label", F.col("start").cast("long"),
         F.col("length").cast("long"),
         (confirmed / F.greatest("size", "length")).alias("share"))
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-         notices: dict[str, str] = NOTICES) -> DataFrame:
+         notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Labels of every document (columns ``doc_id`` and ``text`` are read).
 
     Returns doc_id, n_words, ``found`` (label and start of each phrase) and

@@ -72,6 +72,40 @@ def test_license_phrases_and_notices(spark):
     assert whole[0] == whole[1] == {"apache-2.0"} and not whole[4]
 
 
+GNU_NOTICE = ("This library is free software; you can redistribute it and/or modify it "
+              "under the terms of the GNU {} Public License as published by the Free "
+              "Software Foundation; either version {} of the License, or (at your option) "
+              "any later version. It comes without any warranty.")
+LICENSED = {
+    GNU_NOTICE.format("General", "2"): "gpl-2.0",
+    GNU_NOTICE.format("General", "3"): "gpl-3.0",
+    GNU_NOTICE.format("Lesser General", "2.1"): "lgpl-2.1",
+    GNU_NOTICE.format("Lesser General", "3"): "lgpl-3.0",
+    GNU_NOTICE.format("Affero General", "3"): "agpl-3.0",
+    "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+    "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+    "Licensed under CC BY 4.0.": "cc-by-4.0",
+    "Licensed under CC BY-SA 3.0.": "cc-by-sa-3.0",
+    "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa-4.0",
+    "Text licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+    "International License": "cc-by-nc-sa-4.0",
+    "Text licensed under a Creative Commons Attribution-ShareAlike 2.5 License": "cc-by-sa-2.5",
+    "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    "Licensed under the Apache License, Version 1.1.": None,
+    "Released under the MIT License.": "mit",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.":
+        "mpl-2.0",
+}
+
+
+def test_each_license_and_version_has_its_own_label(spark):
+    docs = spark.createDataFrame(list(enumerate(LICENSED)), "doc_id long, text string")
+    got = {r.doc_id: {x.label for x in r.notices if x.share >= license_scan.LEAST_SHARE}
+           for r in license_scan.scan(docs).collect()}
+    for i, (text, label) in enumerate(LICENSED.items()):
+        assert got[i] == ({label} if label else set()), text
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     docs = spark.createDataFrame([
         (1, "pay 4111 1111 1111 1111 on 2024-02-29, not 4111111111111112"),
