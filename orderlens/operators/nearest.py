@@ -6,9 +6,8 @@ the places in its own cell and the eight around it (places are copied into
 the nine cells whose neighbourhood they fall in, so the probe is a plain
 equi-join on the cell). The best candidate is final when it is no farther
 than the *safe radius*: the smallest great-circle distance from the point to
-anything outside the 3×3 block. Points not settled move to a coarser grid;
-the few that no grid settles (points far from every place) meet all places
-in a last step. Each level is a join on cell plus a ``min(struct(...))``
+anything outside the 3×3 block. Points not settled move to a coarser grid, and
+the block of the last grid holds the whole globe. Each level is a join on cell plus a ``min(struct(...))``
 aggregate that combines map-side, so a crowded cell never gathers its
 candidates in one place. Ties in distance go to the smallest place id.
 """
@@ -24,8 +23,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-# Grid cell sizes in degrees, finest first.
-DEFAULT_LEVELS = (1.0, 8.0, 45.0)
+# Grid cell sizes in degrees, finest first. Towns lie about half a degree apart.
+DEFAULT_LEVELS = (0.5, 8.0)
+GLOBE = 360.0
 
 
 def _cell(col: Column, size: float) -> Column:
@@ -49,25 +49,21 @@ def _safe_radius(lat: Column, lng: Column, size: float,
 
 
 def _best(points: DataFrame, places: DataFrame, keys: Sequence[str],
-          payload: Sequence[str], size: float | None,
+          payload: Sequence[str], size: float,
           radius: float) -> DataFrame:
-    """Best candidate per point among places in its 3×3 block (all places
-    when ``size`` is None) and whether it is settled: no nearer place can
-    lie outside the block. Points without a candidate stay unsettled."""
-    if size is None:
-        pts = points.withColumn("__ci", F.lit(0)).withColumn("__cj", F.lit(0))
-        plc = places.withColumn("__ci", F.lit(0)).withColumn("__cj", F.lit(0))
-        safe = F.lit(math.inf)
-    else:
-        pts = points.withColumn("__ci", _cell(F.col("__lat"), size)) \
-                    .withColumn("__cj", _cell(F.col("__lng"), size))
-        near = F.array(F.lit(-1), F.lit(0), F.lit(1))
-        plc = (places
-               .withColumn("__ci", F.explode(
-                   F.transform(near, lambda d: _cell(F.col("__plat"), size) + d)))
-               .withColumn("__cj", F.explode(
-                   F.transform(near, lambda d: _cell(F.col("__plng"), size) + d))))
-        safe = _safe_radius(F.col("__lat"), F.col("__lng"), size, radius)
+    """Best candidate per point among places in its 3×3 block and whether it is
+    settled: no nearer place can lie outside the block. Points without a candidate
+    stay unsettled."""
+    pts = points.withColumn("__ci", _cell(F.col("__lat"), size)) \
+                .withColumn("__cj", _cell(F.col("__lng"), size))
+    near = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    plc = (places
+           .withColumn("__ci", F.explode(
+               F.transform(near, lambda d: _cell(F.col("__plat"), size) + d)))
+           .withColumn("__cj", F.explode(
+               F.transform(near, lambda d: _cell(F.col("__plng"), size) + d))))
+    safe = F.lit(math.inf) if size >= GLOBE else \
+        _safe_radius(F.col("__lat"), F.col("__lng"), size, radius)
     cand = pts.join(plc, ["__ci", "__cj"], "left").withColumn(
         "__dist", haversine_km(F.col("__lat"), F.col("__lng"),
                                F.col("__plat"), F.col("__plng"), radius))
@@ -104,7 +100,7 @@ def nearest_place(points: DataFrame, places: DataFrame, keys: Sequence[str],
         .where(F.col("__plat").isNotNull() & F.col("__plng").isNotNull())
     settled = []
     remaining = pts
-    for size in [*levels, None]:
+    for size in [*levels, GLOBE]:
         best = _best(remaining, plc, keys, payload, size, radius)
         settled.append(best.where(F.col("__settled")))
         remaining = best.where(~F.col("__settled")).select(*keys, "__lat",

@@ -35,10 +35,15 @@ def dedup_feedback(feed: DataFrame) -> DataFrame:
 
 
 def with_order_frequency(df: DataFrame) -> DataFrame:
-    """order_frequency = rows of the same customer; null for null ids."""
+    """order_frequency = rows of the same customer; null for null ids.
+
+    Rows without a customer look for a key that no customer has, each its own, so they
+    spread over all tasks of the join."""
+    key = F.coalesce("customer_id", F.concat(F.lit("\0"), "order_id"))
     freq = df.where(F.col("customer_id").isNotNull()) \
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_frequency"))
-    return df.join(freq, "customer_id", "left")
+        .groupBy(F.col("customer_id").alias("__customer")) \
+        .agg(F.count(F.lit(1)).alias("order_frequency"))
+    return df.join(freq, key == F.col("__customer"), "left").drop("__customer")
 
 
 def clean_customer_orders(feed: DataFrame, brand_alias: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Data-quality profile of the raw feeds and of the cleaning outcome, as
 one tidy table (table_name, column_name, metric, value).
 
-Each column's null and exact distinct counts are their own small aggregate
-over that one column, so the Parquet scan of every branch reads a single
-column and no branch multiplies the rows (one multi-column distinct
-aggregate would copy every row once per column).
+Rows and nulls of all columns come from one pass over each table. Exact distinct
+counts are a small aggregate for each column, so the Parquet scan of each reads a
+single column and none multiplies the rows (one aggregate with several distinct counts
+would copy every row once per column).
 """
 
 from __future__ import annotations
@@ -31,13 +31,15 @@ def _row(table: str, column: str, metric: str, value) -> list:
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """rows, and per column nulls and distinct non-null values."""
-    parts = [df.agg(*_row(table, "", "rows", F.count(F.lit(1))))]
-    for c in df.columns:
-        one = df.select(c)
-        parts.append(one.agg(*_row(table, c, "nulls",
-                                   F.count_if(F.col(c).isNull()))))
-        parts.append(one.agg(*_row(table, c, "distinct",
-                                   F.count_distinct(F.col(c)))))
+    cells = F.array(
+        F.struct(F.lit("").alias("column_name"), F.lit("rows").alias("metric"),
+                 F.count(F.lit(1)).alias("value")),
+        *[F.struct(F.lit(c).alias("column_name"), F.lit("nulls").alias("metric"),
+                   F.count_if(F.col(c).isNull()).alias("value")) for c in df.columns])
+    parts = [df.agg(cells.alias("cells")).select(
+        F.lit(table).alias("table_name"), F.inline("cells"))]
+    parts += [df.select(c).agg(*_row(table, c, "distinct", F.count_distinct(F.col(c))))
+              for c in df.columns]
     return reduce(DataFrame.unionByName, parts)
 
 
