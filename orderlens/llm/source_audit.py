@@ -33,11 +33,11 @@ from orderlens.llm.common import read_corpus, staged
 #: Lower-case letters for A-Z, blanks for the rest of ASCII but a-z.
 LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32
                 for b in range(256))
-WHOLE = 1_000_000_000
 LEAST_DOCS = 3
 MOST_TERMS = 200
-#: Counts that a task holds before it hands them on.
-MOST_HELD = 300_000
+#: Terms that a task holds counts of before it hands them on.
+MOST_HELD = 800_000
+ONE_DOC = 1 << 40
 #: Terms over which all sources of a language are compared in one group.
 TERMS = 20_000
 
@@ -49,25 +49,26 @@ def term_counts(docs: DataFrame) -> DataFrame:
                         ("term", pa.binary()), ("n", pa.int64()), ("docs", pa.int64())])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(lambda: (Counter(), Counter()))
+        # Occurrences in the low bits and documents in the high ones.
+        held = defaultdict(lambda: defaultdict(int))
         size = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for (lang, source), (n, in_docs) in held.items():
+            for (lang, source), sums in held.items():
+                both = np.fromiter(sums.values(), dtype=np.int64, count=len(sums))
                 yield pa.RecordBatch.from_arrays([
-                    pa.repeat(lang, len(n)), pa.repeat(source, len(n)),
-                    pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64()),
-                    pa.array([in_docs[term] for term in n], pa.int64())], schema=schema)
+                    pa.repeat(lang, len(sums)), pa.repeat(source, len(sums)),
+                    pa.array(sums.keys(), pa.binary()), pa.array(both % ONE_DOC),
+                    pa.array(both // ONE_DOC)], schema=schema)
             held.clear()
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = Counter(text.translate(LETTERS).split())
-                n, in_docs = held[lang, source]
-                size -= len(n)
-                n.update(counts)
-                in_docs.update(counts.keys())
-                size += len(n)
+                sums = held[lang, source]
+                size -= len(sums)
+                for term, n in Counter(text.translate(LETTERS).split()).items():
+                    sums[term] += n + ONE_DOC
+                size += len(sums)
                 if size > MOST_HELD:
                     yield from rows()
                     size = 0
@@ -78,11 +79,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
         .withColumn("term", F.col("term").cast("string"))
 
 
-def _share(n: Column, total: Column, terms: Column) -> Column:
-    """Share in billionths, exact for any counts."""
-    return F.expr("1L") + F.call_function(
-        "div", (n + 1).cast("decimal(20,0)") * F.lit(WHOLE).cast("decimal(10,0)"),
-        F.nullif((total + terms).cast("decimal(20,0)"), F.lit(0)))
+def _share(n: str, total: str) -> Column:
+    """(n + 1) / total in whole billionths, and one more.
+
+    Three digits at a time, so that it is exact for up to 9e15 terms in all.
+    """
+    left, digits = f"({n} + 1)", []
+    for _ in range(3):
+        digits.append(f"({left} * 1000L div {total})")
+        left = f"({left} * 1000L % {total})"
+    return F.expr(f"1L + {digits[0]} * 1000000L + {digits[1]} * 1000L + {digits[2]}")
 
 
 def _difference(own: str, other: str) -> Column:
@@ -112,8 +118,10 @@ def audit(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c)
                          for c in ("lang", "source", "text")])
-    counts = term_counts(docs).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Tasks have added up their own counts, so these are only added after the shuffle.
+    counts = term_counts(docs).repartition("lang", "source", "term") \
+        .groupBy("lang", "source", "term").agg(
+            F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     term = Window.partitionBy("lang", "term")
     cells = staged(counts.select(
         "lang", "source", "term", "n", F.sum("docs").over(term).alias("docs"),
@@ -125,15 +133,16 @@ def audit(docs: DataFrame) -> DataFrame:
                                       F.sum("n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct()
-    known = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    # Every kept term counts once more than it occurs.
+    shares = lambda n: F.nullif(F.coalesce(n, F.lit(0)) + F.col("terms"), F.lit(0))
     sources = staged(groups.join(totals, ["lang", "source"], "left")
                      .join(langs, "lang", "left").select(
-        "lang", "source", known("total"), known("terms"), known("lang_total"),
-        F.greatest(F.ceil(F.col("terms") / TERMS), F.lit(1)).alias("parts")), "sources")
+        "lang", "source", shares("total").alias("total"),
+        shares("lang_total").alias("lang_total"),
+        F.coalesce(F.ceil(F.col("terms") / TERMS), F.lit(1)).alias("parts")), "sources")
     priced = cells.join(sources, ["lang", "source"]).select(
         "lang", "source", "term", F.pmod(F.xxhash64("term"), "parts").alias("part"),
-        _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
-        _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"))
+        _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q"))
 
     terms = priced.where("p > q").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
@@ -141,7 +150,7 @@ def audit(docs: DataFrame) -> DataFrame:
     each_part = sources.select(
         "lang", "source", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         .alias("part"),
-        _share(F.lit(0), F.col("total"), F.col("terms")).alias("unseen"))
+        _share("0L", "total").alias("unseen"))
     pairs = priced.select("lang", "part", "source", "term", "p") \
         .groupBy("lang", "part").cogroup(each_part.groupBy("lang", "part")) \
         .applyInPandas(_compare, "lang string, source string, item string, value long") \
