@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import read_corpus, staged
+from orderlens.llm.common import read_corpus, remove_staged, staged, staging
 from orderlens.llm.linking import settle
 
 GRAM = 5
@@ -94,15 +94,30 @@ def _may_match(pairs: DataFrame) -> DataFrame:
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
-    """Place of each compared line, and ``first``: the place of the first line
-    that matches connect it with."""
+    """Place of each line that matches others, and ``first``: the place of the first
+    line that matches connect it with."""
     lines = staged(signatures(docs), "lines").where("digest is not null")
     place = F.struct(*PLACE)
     # Small numbers take less room than digests in all that follows.
     sets = staged(lines.groupBy("digest").agg(F.min(F.struct(
-        place.alias("place"), "size", "prefix")).alias("one"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "one.*"),
+        place.alias("place"), "size", "prefix")).alias("one"), F.count("*").alias("n"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "n", "one.*"),
         "line-sets")
+    # What leads to the classes takes much room, so it goes before they are used.
+    with staging() as working:
+        labels = _matches(docs, sets)
+    labels = staged(labels, "line-classes")
+    remove_staged(docs.sparkSession, working)
+    group = sets.join(labels, "node", "left").where("n > 1 or label is not null").select(
+        "digest", "place", F.coalesce("label", "node").alias("group"))
+    firsts = group.groupBy("group").agg(F.min("place").alias("first"))
+    return lines.select("digest", place.alias("place")).join(
+        group.join(firsts, "group").select("digest", "first"), "digest") \
+        .select("place", "first")
+
+
+def _matches(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """node and label of the sets that match others; matches connect equal labels."""
     runs = sets.select("node", F.explode("prefix").alias("band"))
     common = runs.groupBy("band").agg(
         F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
@@ -135,13 +150,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
                      .join(nodes.select("main", F.col("node").alias("b")), "main")
                      .where("a <> b").select("a", "b").distinct())
 
-    labels = settle(shared, check, compare)
-    group = sets.join(labels, "node", "left").select(
-        "digest", "place", F.coalesce("label", "node").alias("group"))
-    firsts = group.groupBy("group").agg(F.min("place").alias("first"))
-    return lines.select("digest", place.alias("place")).join(
-        group.join(firsts, "group").select("digest", "first"), "digest") \
-        .select("place", "first")
+    return settle(shared, check, compare)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
