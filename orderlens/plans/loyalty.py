@@ -203,6 +203,35 @@ def discount_payback(linked: DataFrame, days: int = PAYBACK_WINDOW_DAYS) -> Data
         mean(F.sum("margin")).alias("total_margin"))
 
 
+def company_daily_trend(dated: DataFrame) -> DataFrame:
+    """Orders and revenue per company and calendar day, with seven-day totals, slow share
+    and change against the week before. Days without orders are there too."""
+    daily = dated.groupBy("company", F.col("ordered_on").alias("order_date")).agg(
+        F.count("*").alias("orders"), F.sum("order_value").cast("double").alias("revenue"),
+        F.count_if(slow()).alias("slow"))
+    # From here on there is a row for each company and day at most.
+    everywhere = Window.partitionBy(F.lit(0))
+    span = daily.select("company", F.min("order_date").over(everywhere).alias("first"),
+                        F.max("order_date").over(everywhere).alias("last")).distinct()
+    calendar = span.select("company", "first", F.explode(
+        F.sequence("first", "last")).alias("order_date"))
+    zero = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    filled = daily.unionByName(calendar, allowMissingColumns=True) \
+        .groupBy("company", "order_date").agg(
+            zero("orders"), zero("revenue"), zero("slow"), F.min("first").alias("first"))
+    days = Window.partitionBy("company").orderBy("order_date")
+    week = days.rowsBetween(-6, 0)
+    whole = F.datediff("order_date", "first") >= 6
+    weekly = filled.withColumns({
+        "orders_7d": F.when(whole, F.sum("orders").over(week)),
+        "slow_7d": F.sum("slow").over(week)})
+    before = F.nullif(F.lag("orders_7d", 7).over(days), F.lit(0))
+    return weekly.select(
+        "company", "order_date", "orders", "revenue", "orders_7d",
+        (100 * F.col("slow_7d") / F.nullif("orders_7d", F.lit(0))).alias("slow_pct_7d"),
+        (100 * (F.col("orders_7d") / before - 1)).alias("change_pct"))
+
+
 def write_customer_table(spark: SparkSession, base: str, path: str) -> str:
     """Write the customer table made from the raw tables under ``base``."""
     return write_table(customer_value_from(spark, base), path)
@@ -233,3 +262,8 @@ def return_after_experience_from(spark: SparkSession, base: str) -> DataFrame:
 
 def discount_payback_from(spark: SparkSession, base: str) -> DataFrame:
     return discount_payback(linked_from(spark, base))
+
+
+def company_daily_trend_from(spark: SparkSession, base: str) -> DataFrame:
+    return company_daily_trend(dated_orders(orders_from(spark, base),
+                                            read_table(spark, base, "order_customers")))

@@ -479,6 +479,30 @@ SELECT company, first_discounted, count(*) AS customers,
        avg(later_margin) AS later_margin, avg(first_margin + later_margin) AS total_margin
 FROM per_customer GROUP BY company, first_discounted"""
 
+COMPANY_DAILY_TREND = """
+WITH dated AS (SELECT o.*, ordered_on FROM orders o
+               JOIN (SELECT DISTINCT * FROM order_customers) USING (order_id)),
+days AS (SELECT unnest(generate_series(min(ordered_on), max(ordered_on), INTERVAL 1 DAY))::DATE
+             AS order_date FROM dated),
+cells AS (SELECT * FROM (SELECT DISTINCT company FROM dated) CROSS JOIN days),
+counted AS (
+    SELECT c.company, c.order_date, count(order_id) AS orders,
+           coalesce(sum(order_value), 0)::DOUBLE AS revenue,
+           count(*) FILTER (delivery_time_min > 30) AS slow
+    FROM cells c LEFT JOIN dated d ON d.company IS NOT DISTINCT FROM c.company
+        AND d.ordered_on = c.order_date GROUP BY ALL),
+weekly AS (
+    SELECT *, CASE WHEN count(*) OVER w = 7 THEN sum(orders) OVER w END AS orders_7d,
+           sum(slow) OVER w AS slow_7d
+    FROM counted WINDOW w AS (PARTITION BY company ORDER BY order_date
+                              ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT company, order_date, orders, revenue, orders_7d,
+       100.0 * slow_7d / nullif(orders_7d, 0) AS slow_pct_7d,
+       100 * (orders_7d / nullif(lag(orders_7d, 7) OVER (PARTITION BY company
+                                                         ORDER BY order_date), 0) - 1)
+           AS change_pct
+FROM weekly"""
+
 # ---- stores and expansion --------------------------------------------------
 
 STORE_COUNTS = """
