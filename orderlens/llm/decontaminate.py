@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -27,8 +28,9 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from orderlens.llm.common import read_corpus
+from orderlens.llm.common import read_corpus, staged
 
 MARKS = re.compile(r"[\W_]+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -40,7 +42,8 @@ BLOCK = 64
 TEXTS, MOST_KEPT = 200, 300_000
 #: Share of the least score that common words may give an item.
 COMMON_SHARE = 0.6
-#: Items in one index; more items make more indexes, each searched in turn.
+#: Items in one index; more items make more indexes, each searched in turn. The
+#: weights come from the statistics of all items, so scores don't depend on this.
 INDEX_ITEMS = 5_000
 
 LEAK = ("doc_id long, item_id long, word long, score double, "
@@ -97,22 +100,38 @@ class _Terms(dict):
         return term
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What weights depend on: how many items there are, their words in all, the
+    words of the longest, and how many items each word is in."""
+    items: int
+    words: int
+    longest: int
+    spread: dict[str, int]
+
+
 class ItemIndex:
-    """Inverted index of (item id, text) pairs with scaled BM25 weights."""
+    """Inverted index of (item id, text) pairs with scaled BM25 weights.
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    ``whole`` describes all items where these are only a part of them.
+    """
+
+    def __init__(self, items: list[tuple[int, str]],
+                 whole: Statistics | None = None) -> None:
         texts = [(i, words(t), len(words(SENTENCE_END.split(t.strip())[-1])))
                  for i, t in items if t]
         self.items = [x for x in texts if len(x[1]) >= GRAM]
-        self.longest = max((len(w) for _, w, _ in self.items), default=0)
         n = len(self.items)
         counts = [Counter(w) for _, w, _ in self.items]
-        spread = Counter(t for c in counts for t in c)
-        self.terms = {t: k for k, t in enumerate(spread)}
+        sizes = [len(w) for _, w, _ in self.items]
+        whole = whole or Statistics(n, sum(sizes), max(sizes, default=0),
+                                    Counter(t for c in counts for t in c))
+        self.longest = whole.longest
+        self.terms = {t: k for k, t in enumerate(dict.fromkeys(chain(*counts)))}
         self.known = _Terms(self.terms)
-        df = np.array(list(spread.values()), dtype="float64")
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        mean = sum(len(w) for _, w, _ in self.items) / max(n, 1)
+        df = np.array([whole.spread[t] for t in self.terms], dtype="float64")
+        idf = np.log1p((whole.items - df + 0.5) / (df + 0.5))
+        mean = whole.words / max(whole.items, 1)
         term, item, weight = [], [], []
         for k, (c, (_, w, _)) in enumerate(zip(counts, self.items)):
             ids = np.array([self.terms[t] for t in c])
@@ -243,21 +262,39 @@ class ItemIndex:
         return at, *shares(*found)
 
 
-def indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of ``item_id`` and ``text``, of at most INDEX_ITEMS items each."""
-    parts = -(-items.count() // INDEX_ITEMS)
+@F.pandas_udf(ArrayType(StringType()))
+def _words(text: pd.Series) -> pd.Series:
+    return text.map(words)
+
+
+def indexes(items: DataFrame, size: int = INDEX_ITEMS) -> Iterator[ItemIndex]:
+    """Indexes of ``item_id`` and ``text``, of about ``size`` items each."""
+    parts = -(-items.count() // size)
+    items = items.select("item_id", "text", F.pmod(
+        F.xxhash64("item_id", "text"), F.lit(max(parts, 1))).alias("part"))
+    if parts > 1:
+        split = staged(items.select("part", _words("text").alias("words"))
+                       .where(F.size("words") >= GRAM), "item-words")
+        totals = split.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0)),
+                           F.coalesce(F.max(F.size("words")), F.lit(0))).first()
+        each = split.select("part", F.explode(F.array_distinct("words")).alias("word"))
+        spread = staged(each.groupBy("word").agg(
+            F.count("*").alias("n"), F.collect_set("part").alias("parts")), "item-spread")
     for k in range(parts):
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k
-        yield ItemIndex([tuple(x) for x in items.where(part).select(
-            "item_id", "text").orderBy("item_id", "text").collect()])
+        whole = Statistics(*totals, dict(map(tuple, spread.where(
+            F.array_contains("parts", k)).select("word", "n").collect()))) \
+            if parts > 1 else None
+        yield ItemIndex([tuple(x) for x in items.where(F.col("part") == k).select(
+            "item_id", "text").orderBy("item_id", "text").collect()], whole)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame,
+               index_items: int = INDEX_ITEMS) -> DataFrame:
     """Every item found in each text, with columns ``LEAK``."""
     spark = docs.sparkSession
     names = [x.split()[0] for x in LEAK.split(", ")]
     found = spark.createDataFrame([], LEAK)
-    for index in indexes(items):
+    for index in indexes(items, index_items):
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared

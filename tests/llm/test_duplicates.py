@@ -130,3 +130,22 @@ def test_leaks_are_found_inside_other_text(spark):
     clean = decontaminate.drop_leaks(docs, items)
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4]
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    shared = words(20, 12)  # common to all items, so word rarity matters
+    items = [(i, " ".join(words(30 + i, 9 + i) + shared[:3 + i % 9]) + "? "
+              + " ".join(words(60 + i, 6)) + ".") for i in range(16)]
+    texts = [(i, " ".join(words(90 + i, 50)) + " " + text[: -7 * (i % 3) or None])
+             for i, text in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = spark.createDataFrame([*items, (99, None), (98, "short")],
+                                  "item_id long, text string")
+
+    def found(size: int) -> dict:
+        return {(r.doc_id, r.item_id): (r.word, round(r.score, 9)) for r in
+                decontaminate.find_leaks(docs, table, size).collect()}
+
+    one = found(1000)
+    assert {(i, i) for i in range(0, 16, 3)} <= set(one)
+    assert found(3) == one
