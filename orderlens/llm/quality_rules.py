@@ -4,8 +4,9 @@ Fixed cut-offs punish whole languages and sites: a wiki in German has longer
 words than a forum in English. Here each document is measured, a mergeable
 quantile sketch of every measure is kept per language and source, and a
 document is rejected when a measure lies far outside what is usual for its
-own group. Groups with few documents use the sketch merged over their
-language, and a language with few documents the one merged over everything.
+own group. The fewer documents a group has, the more its thresholds lean on the
+sketch merged over its language, and those of a language on the one merged over
+everything. One more document so never moves a threshold by much.
 
 A source that is mostly junk would make junk usual. So symbols, capitals and
 repetition, which depend little on the language, also have to stay within what
@@ -33,8 +34,8 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
-#: Groups with fewer documents use their language's thresholds.
-MIN_GROUP = 200
+#: Documents at which a group's own thresholds weigh as much as its language's.
+HALF_WEIGHT = 200
 #: Interquartile ranges beyond the upper quartile that are still usual.
 REACH = 4.0
 #: Signal -> least distance from the quartile that counts as unusual.
@@ -138,15 +139,18 @@ def thresholds(measured: DataFrame) -> DataFrame:
     own = limits(sketches, "own", "lang", "source")
     language = limits(merged("lang"), "language", "lang")
     everything = limits(merged(), "everything")
-    chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(
-        F.col("language.n") >= MIN_GROUP, F.col("language")).otherwise(
-        F.col("everything"))
+
+    def blended(level: str, limit: str, wider: Column) -> Column:
+        weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + HALF_WEIGHT)
+        return weight * F.col(f"{level}.{limit}") + (1 - weight) * wider
 
     def usual(s: str) -> Column:
+        common = blended("language", s, F.col(f"everything.{s}"))
+        limit = blended("own", s, common)
         if s not in BOUNDED:
-            return chosen[s]
-        return F.least(chosen[s], F.col(f"everything.{s}_bound"), F.when(
-            F.col("language.n") >= MIN_GROUP, F.col(f"language.{s}_bound")))
+            return limit
+        bound = F.col(f"everything.{s}_bound")
+        return F.least(limit, bound, blended("language", f"{s}_bound", bound))
 
     return (own.join(language, F.col("own_lang").eqNullSafe(
                 F.col("language_lang")))
