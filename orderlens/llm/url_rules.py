@@ -34,6 +34,8 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
 #: borders balance the work; they don't change the result.
 DRAWN = 20
 RANGES_PER_PARTITION = 4
+#: How many different numbers URLs are drawn by.
+NUMBERS = 1 << 40
 #: Sorts after every character that a host can hold.
 LAST = "\U0010FFFF"
 
@@ -56,10 +58,12 @@ def host_key(host: Column) -> Column:
 
 
 def _borders(urls: DataFrame, ranges: int) -> list[tuple[str, str, int]]:
-    """At most ``ranges - 1`` places that cut the sorted URLs evenly."""
-    drawn = urls.select("key", "path", "tie") \
-        .orderBy(F.xxhash64("tie", F.lit(1)), "tie").limit(DRAWN * ranges)
-    places = sorted(map(tuple, drawn.collect()))
+    """About ``ranges - 1`` places that cut the sorted URLs evenly."""
+    # Numbers spread evenly, so a limit on them draws about as many as are wanted.
+    share = min(1.0, DRAWN * ranges / max(urls.count(), 1))
+    number = F.pmod(F.xxhash64("tie", F.lit(1)), F.lit(NUMBERS))
+    drawn = urls.where(number < int(share * NUMBERS)).select("key", "path", "tie")
+    places = sorted(map(tuple, drawn.distinct().collect()))
     return sorted(set(places[DRAWN // 2::DRAWN]))
 
 

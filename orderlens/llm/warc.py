@@ -44,11 +44,18 @@ RECORD = ("page_id long, url string, record_type string, refers_to long, "
 
 
 def train(pages: DataFrame) -> bytes:
-    """A dictionary for ``payload`` texts; empty where there are too few."""
-    drawn = pages.where(F.length("payload") > 0).select(
-        F.substring("payload", 1, TRAINED_CHARS).alias("start"),
-        F.xxhash64("page_id", "payload").alias("draw")) \
-        .orderBy("draw").limit(TRAINED_ON).collect()
+    """A dictionary for ``payload`` texts; empty where there are too few.
+
+    The pages are drawn by number first, so only the drawn ones send their text.
+    """
+    numbered = pages.withColumn("draw", F.xxhash64("page_id", "url"))
+    draws = [x.draw for x in numbered.select("draw").distinct()
+             .orderBy("draw").limit(TRAINED_ON).collect()]
+    # Rows with equal ids and URLs share a number, and one of them will do.
+    drawn = numbered.where(F.col("draw") <= max(draws, default=0)) \
+        .where(F.length("payload") > 0).groupBy("draw").agg(
+            F.min(F.substring("payload", 1, TRAINED_CHARS)).alias("start")) \
+        .orderBy("draw").collect()
     try:
         return zstandard.train_dictionary(
             DICTIONARY_BYTES, [x.start.encode() for x in drawn]).as_bytes()

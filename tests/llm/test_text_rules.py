@@ -5,6 +5,8 @@ All texts, numbers and addresses here are made up for the tests.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def test_quality_of_a_source_that_is_mostly_junk(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [*range(520)]
 
 
+def test_one_more_document_hardly_moves_thresholds(spark):
+    def limits(n: int) -> dict:
+        rows = [(i, good(i), "en", "large", None) for i in range(400)]
+        rows += [(i, f"{i} " + " ".join(f"longer{k}word{i}x" for k in range(80)), "en",
+                  "small", None) for i in range(n)]
+        measured = quality_rules.measure(spark.createDataFrame(rows, DOCS))
+        found = quality_rules.thresholds(measured).where("own_source = 'small'")
+        return found.first().usual.asDict()
+
+    few, more = limits(199), limits(200)
+    assert all(abs(few[s] - more[s]) < 0.02 for s in few)
+    # The group's own longer words count all the same.
+    assert limits(20)["word_length"] < few["word_length"]
+
+
 def test_quality_of_an_empty_table(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
@@ -155,3 +172,32 @@ def test_longest_url_rule_decides(spark):
                    (4, "com/", "allow"), (5, None, "none"), (6, None, "none"),
                    (7, None, "none")]
     assert url_rules.apply_rules(urls, rules.limit(0)).where("rule is null").count() == 8
+
+
+def test_url_rules_equal_a_search_of_all_rules(spark):
+    rnd = random.Random(5)
+    hosts = [".".join(rnd.choices("abc", k=rnd.randint(1, 4))) for _ in range(60)]
+    path = lambda: "/" + "".join(rnd.choices("xy/", k=rnd.randint(0, 4)))
+    rules = {(rnd.choice(hosts), path()): rnd.choice(["allow", "block"])
+             for _ in range(80)}
+    # Host "a.b" holds a third of all URLs, and some rows are repeated.
+    urls = [(i, rnd.choice(hosts) if i % 3 else "a.b", path()) for i in range(3000)]
+    urls += urls[:50]
+
+    def verdict(host: str, path: str) -> tuple:
+        fit = [(len(h) + len(p), h + p, v) for (h, p), v in rules.items()
+               if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max(fit)[0] if fit else None, {x[1:] for x in fit}
+
+    judged = url_rules.apply_rules(
+        spark.createDataFrame([(i, f"http://{h}{p}") for i, h, p in urls],
+                              "id long, url string"),
+        spark.createDataFrame([(*k, v) for k, v in rules.items()],
+                              "host string, path string, verdict string"), "none").collect()
+    assert len(judged) == len(urls)
+    for r in judged:
+        size, fit = verdict(r.host, r.path)
+        if size is None:
+            assert r.rule is None and r.verdict == "none"
+        else:
+            assert len(r.rule) == size and (r.rule, r.verdict) in fit
