@@ -50,7 +50,7 @@ def _safe_radius(lat: Column, lng: Column, size: float,
 
 def _best(points: DataFrame, places: DataFrame, keys: Sequence[str],
           payload: Sequence[str], size: float,
-          radius: float) -> DataFrame:
+          radius: float, match: Column | None) -> DataFrame:
     """Best candidate per point among places in its 3×3 block and whether it is
     settled: no nearer place can lie outside the block. Points without a candidate
     stay unsettled."""
@@ -58,15 +58,16 @@ def _best(points: DataFrame, places: DataFrame, keys: Sequence[str],
                 .withColumn("__cj", _cell(F.col("__lng"), size))
     near = F.array(F.lit(-1), F.lit(0), F.lit(1))
     plc = (places
-           .withColumn("__ci", F.explode(
+           .withColumn("__pi", F.explode(
                F.transform(near, lambda d: _cell(F.col("__plat"), size) + d)))
-           .withColumn("__cj", F.explode(
+           .withColumn("__pj", F.explode(
                F.transform(near, lambda d: _cell(F.col("__plng"), size) + d))))
     safe = F.lit(math.inf) if size >= GLOBE else \
         _safe_radius(F.col("__lat"), F.col("__lng"), size, radius)
-    cand = pts.join(plc, ["__ci", "__cj"], "left").withColumn(
-        "__dist", haversine_km(F.col("__lat"), F.col("__lng"),
-                               F.col("__plat"), F.col("__plng"), radius))
+    near_by = (F.col("__ci") == F.col("__pi")) & (F.col("__cj") == F.col("__pj"))
+    cand = pts.join(plc, near_by if match is None else near_by & match, "left").withColumn(
+        "__dist", F.when(F.col("__plat").isNotNull(), haversine_km(
+            F.col("__lat"), F.col("__lng"), F.col("__plat"), F.col("__plng"), radius)))
     best = cand.groupBy(*keys, "__lat", "__lng").agg(
         F.min(F.struct("__dist", *payload)).alias("__b"))
     return best.select(*keys, "__lat", "__lng",
@@ -82,13 +83,16 @@ def nearest_place(points: DataFrame, places: DataFrame, keys: Sequence[str],
                   place_cols: Sequence[str] = ("place", "admin1"),
                   place_lat: str = "lat", place_lng: str = "lng",
                   levels: Sequence[float] | None = None,
-                  radius: float = EARTH_RADIUS_KM) -> DataFrame:
+                  radius: float = EARTH_RADIUS_KM,
+                  match: Column | None = None) -> DataFrame:
     """For each point (unique on ``keys``) the nearest place by great-circle
     distance: ``keys``, ``place_id``, ``place_cols`` and ``distance_km``.
 
     Points with a null coordinate get no row; every other point gets exactly
-    one, also when it lies far from all places. Each level works on the
-    unsettled rows of the level before, so no level is recomputed.
+    one, also when it lies far from all places. ``match`` is a condition on
+    ``keys``, ``place_id`` and ``place_cols`` that a place has to meet; points
+    without any such place get no row. Each level works on the unsettled rows of
+    the level before, so no level is recomputed.
     """
     levels = DEFAULT_LEVELS if levels is None else levels
     pts = points.select(*keys, F.col(lat).alias("__lat"),
@@ -101,7 +105,7 @@ def nearest_place(points: DataFrame, places: DataFrame, keys: Sequence[str],
     settled = []
     remaining = pts
     for size in [*levels, GLOBE]:
-        best = _best(remaining, plc, keys, payload, size, radius)
+        best = _best(remaining, plc, keys, payload, size, radius, match)
         settled.append(best.where(F.col("__settled")))
         remaining = best.where(~F.col("__settled")).select(*keys, "__lat",
                                                            "__lng")

@@ -13,21 +13,26 @@ calendar.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranks import rows_below
 from orderlens.plans.margin import (DELIVERY_COST_PER_KM, DISCOUNT_VALUE_PCT,
                                     OPS_COST_PCT)
 from orderlens.plans.measures import slow
 from orderlens.plans.orders import orders_from
+from orderlens.session import work_dir
 from orderlens.sources.sinks import write_table
 from orderlens.sources.tables import read_table
 
 RETURN_WINDOW_DAYS = 30
 PAYBACK_WINDOW_DAYS = 60
 LOW_RATING = 3
+#: Scores that customers get, from 1 to this.
+SCORES = 5
 
 
 def linked_orders(orders: DataFrame, order_customers: DataFrame) -> DataFrame:
@@ -232,6 +237,34 @@ def company_daily_trend(dated: DataFrame) -> DataFrame:
         (100 * (F.col("orders_7d") / before - 1)).alias("change_pct"))
 
 
+def rfm_scores(customers: DataFrame, scores: int = SCORES) -> DataFrame:
+    """Score customers on how recently, how often and for how much they order.
+
+    ``customers`` is a stored table as ``customer_value`` makes it. A score is the part
+    of all customers, in fifths, that does worse. Equal values have equal scores.
+    """
+    total = customers.agg(F.count("*").alias("n")).select("n").scalar()
+    latest = customers.agg(F.max("last_order_on").alias("day")).select("day").scalar()
+    scored = customers
+    for name, value in (("r_score", "last_order_on"), ("f_score", "orders"),
+                        ("m_score", "revenue")):
+        score = 1 + F.floor(scores * F.col("below") / total)
+        scored = scored.join(rows_below(customers, value).select(
+            value, score.cast("int").alias(name)), value)
+    return scored.select("customer_id", F.datediff(latest, "last_order_on")
+                         .alias("recency_days"), "orders", "revenue",
+                         "r_score", "f_score", "m_score")
+
+
+def write_rfm_scores(linked: DataFrame, folder: str) -> DataFrame:
+    """Write the tables ``customers`` and ``scores`` in ``folder``; returns the scores."""
+    spark = linked.sparkSession
+    customers = spark.read.parquet(write_table(
+        customer_value(linked), f"{folder}/customers", mode="error"))
+    return spark.read.parquet(write_table(
+        rfm_scores(customers), f"{folder}/scores", mode="error"))
+
+
 def write_customer_table(spark: SparkSession, base: str, path: str) -> str:
     """Write the customer table made from the raw tables under ``base``."""
     return write_table(customer_value_from(spark, base), path)
@@ -267,3 +300,7 @@ def discount_payback_from(spark: SparkSession, base: str) -> DataFrame:
 def company_daily_trend_from(spark: SparkSession, base: str) -> DataFrame:
     return company_daily_trend(dated_orders(orders_from(spark, base),
                                             read_table(spark, base, "order_customers")))
+
+
+def rfm_scores_from(spark: SparkSession, base: str) -> DataFrame:
+    return write_rfm_scores(linked_from(spark, base), f"{work_dir(spark)}/rfm-{uuid.uuid4().hex}")

@@ -579,3 +579,13 @@ peopled AS (
 SELECT *, orders / nullif(stores, 0) AS orders_per_store,
        stores / (nullif(urban_population, 0) / 1e6) AS stores_per_million_people
 FROM peopled"""
+
+RFM_SCORES = LINKED + """
+, customers AS (SELECT customer_id, max(ordered_on) AS last_on, count(*) AS orders,
+                       sum(order_value)::DOUBLE AS revenue FROM linked GROUP BY customer_id)
+SELECT customer_id, date_diff('day', last_on, (SELECT max(ordered_on) FROM linked))::INT
+       AS recency_days, orders, revenue,
+       1 + (5 * (rank() OVER (ORDER BY last_on) - 1)) // count(*) OVER () AS r_score,
+       1 + (5 * (rank() OVER (ORDER BY orders) - 1)) // count(*) OVER () AS f_score,
+       1 + (5 * (rank() OVER (ORDER BY revenue) - 1)) // count(*) OVER () AS m_score
+FROM customers"""
