@@ -16,6 +16,8 @@ so they keep or lose the same lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ GRAM = 5
 SPACE = r"[\x20\x09-\x0D]+"
 #: Runs are counted in this many buckets, which tells common runs from rare.
 BUCKETS = 4096
+#: Documents whose lines are read again are taken in this many shares.
+SHARES = 4
 PLACE = ("doc_id", "text_key", "line")
 
 
@@ -88,67 +92,98 @@ def _may_match(pairs: DataFrame) -> DataFrame:
     after = lambda x: F.col(f"{x}_size") - F.array_position(f"{x}_prefix", shared)
     return pairs.where(
         (5 * F.least("a_size", "b_size") >= 4 * F.greatest("a_size", "b_size"))
-        & (1 + F.least(after("a"), after("b")) >= least)
         & (9 * F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
-           <= F.col("a_size") + F.col("b_size")))
+           <= F.col("a_size") + F.col("b_size"))
+        & (1 + F.least(after("a"), after("b")) >= least))
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
     """Place of each line that matches others, and ``first``: the place of the first
     line that matches connect it with."""
-    lines = staged(signatures(docs), "lines").where("digest is not null")
-    place = F.struct(*PLACE)
+    spark, place = docs.sparkSession, F.struct(*PLACE).alias("place")
+    # Signatures and runs take much room, so each table of them goes after its last use.
+    with staging() as signed:
+        marks = staged(signatures(docs), "signatures").where("digest is not null")
+    lines = staged(marks.select("digest", place), "lines")
     # Small numbers take less room than digests in all that follows.
-    sets = staged(lines.groupBy("digest").agg(F.min(F.struct(
-        place.alias("place"), "size", "prefix")).alias("one"), F.count("*").alias("n"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "n", "one.*"),
-        "line-sets")
-    # What leads to the classes takes much room, so it goes before they are used.
+    with staging() as numbered:
+        sets = staged(marks.groupBy("digest").agg(F.min(F.struct(
+            place, "size", "prefix")).alias("one"), F.count("*").alias("n"))
+            .select(F.monotonically_increasing_id().alias("node"), "digest", "n", "one.*"),
+            "line-sets")
+    remove_staged(spark, signed)
+    firsts = staged(sets.select("node", "digest", "n", "place"), "line-places")
     with staging() as working:
-        labels = _matches(docs, sets)
+        shared = _shared_runs(sets)
+        full = _all_runs(docs, sets.join(shared.select("node").distinct(), "node", "left_semi"))
+        remove_staged(spark, numbered)
+        labels = _matches(shared, full)
     labels = staged(labels, "line-classes")
-    remove_staged(docs.sparkSession, working)
-    group = sets.join(labels, "node", "left").where("n > 1 or label is not null").select(
+    remove_staged(spark, working)
+    group = firsts.join(labels, "node", "left").where("n > 1 or label is not null").select(
         "digest", "place", F.coalesce("label", "node").alias("group"))
-    firsts = group.groupBy("group").agg(F.min("place").alias("first"))
-    return lines.select("digest", place.alias("place")).join(
-        group.join(firsts, "group").select("digest", "first"), "digest") \
+    first = group.groupBy("group").agg(F.min("place").alias("first"))
+    return lines.join(group.join(first, "group").select("digest", "first"), "digest") \
         .select("place", "first")
 
 
-def _matches(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """node and label of the sets that match others; matches connect equal labels."""
+def _shared_runs(sets: DataFrame) -> DataFrame:
+    """Rare runs that several sets have: band, node, and centre, one node of the band."""
     runs = sets.select("node", F.explode("prefix").alias("band"))
     common = runs.groupBy("band").agg(
         F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
-    shared = staged(runs.join(common.drop("n"), "band"), "shared-runs")
+    return staged(runs.join(common.drop("n"), "band"), "shared-runs")
+
+
+def _all_runs(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """node, size, prefix, bits and all runs of ``sets``, from the lines themselves.
 
-    near = sets.join(shared.select("node").distinct(), "node", "left_semi")
-    wanted = near.select("node", "size", "prefix", "place.*")
-    wanted = wanted.toDF("node", "size", "prefix", "id", "key", "number")
+    The text of the lines moves for this, so one share of the documents goes at a time.
+    """
+    wanted = sets.select("node", "size", "prefix", "place.*") \
+        .toDF("node", "size", "prefix", "id", "key", "number")
     here = (F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
             & (F.col("line") == F.col("number")))
-    full = staged(_lines(docs).join(wanted, here).select(
-        "node", "size", "prefix", _runs(F.col("words")).alias("runs"))
-        .withColumn("bits", F.aggregate("runs", F.lit(0).cast("long"), lambda a, run:
-                    a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                 F.pmod(run, F.lit(64)).cast("int"))))), "line-runs")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        def side(x: str, *columns: str) -> DataFrame:
-            return full.select(F.col("node").alias(x), *[
-                F.col(c).alias(f"{x}_{c}") for c in columns])
-        some = _may_match(pairs.join(side("a", "size", "prefix", "bits"), "a")
-                          .join(side("b", "size", "prefix", "bits"), "b")).select("a", "b")
+    def share(i: int) -> DataFrame:
+        mine = lambda doc: F.pmod(F.xxhash64(doc), F.lit(SHARES)) == i
+        return staged(_lines(docs.where(mine("doc_id"))).join(wanted.where(mine("id")), here)
+                      .select("node", "size", "prefix", _runs(F.col("words")).alias("runs"))
+                      .withColumn("bits", F.aggregate(
+                          "runs", F.lit(0).cast("long"), lambda a, run: a.bitwiseXOR(
+                              F.call_function("shiftleft", F.lit(1).cast("long"),
+                                              F.pmod(run, F.lit(64)).cast("int"))))),
+                      "line-runs")
+
+    return reduce(DataFrame.union, [share(i) for i in range(SHARES)])
+
+
+def _matches(shared: DataFrame, full: DataFrame) -> DataFrame:
+    """node and label of the sets that match others; matches connect equal labels."""
+    def side(rows: DataFrame, x: str, *columns: str) -> DataFrame:
+        return rows.select(F.col("node").alias(x), *[
+            F.col(c).alias(f"{x}_{c}") for c in columns])
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        # Few pairs pass the filters. Stored, they leave no shuffle files behind.
+        some = staged(_may_match(pairs).select("a", "b").distinct(), "likely-pairs")
         both = F.size(F.array_intersect("a_runs", "b_runs"))
         union = F.size("a_runs") + F.size("b_runs") - both
-        return some.join(side("a", "runs"), "a").join(side("b", "runs"), "b") \
-            .where(5 * both >= 4 * union).select("a", "b").distinct()
+        return some.join(side(full, "a", "runs"), "a").join(side(full, "b", "runs"), "b") \
+            .where(5 * both >= 4 * union).select("a", "b")
+
+    def check(pairs: DataFrame) -> DataFrame:
+        return confirm(pairs.join(side(full, "a", "size", "prefix", "bits"), "a")
+                       .join(side(full, "b", "size", "prefix", "bits"), "b"))
 
     def compare(nodes: DataFrame) -> DataFrame:
-        return check(nodes.where("not inside").select("main", F.col("node").alias("a"))
-                     .join(nodes.select("main", F.col("node").alias("b")), "main")
-                     .where("a <> b").select("a", "b").distinct())
+        # Pairs are many more than nodes, so what the filters read joins the nodes.
+        marked = staged(nodes.join(full.drop("runs"), "node"), "marked")
+        columns = "size", "prefix", "bits"
+        return confirm(
+            side(marked.where("not inside"), "a", "main", *columns)
+            .join(side(marked, "b", "main", *columns), F.col("a_main") == F.col("b_main"))
+            .where("a <> b"))
 
     return settle(shared, check, compare)
 

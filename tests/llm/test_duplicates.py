@@ -10,6 +10,7 @@ import random
 import pytest
 
 from orderlens.llm import decontaminate, line_dedup, near_duplicates
+from orderlens.llm.common import staging
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -149,3 +150,13 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     one = found(1000)
     assert {(i, i) for i in range(0, 16, 3)} <= set(one)
     assert found(3) == one
+
+
+def test_tables_of_runs_are_gone_when_lines_are_matched(spark):
+    docs = spark.createDataFrame([(i, f"one line that stands in all of the texts\nnumber {i}")
+                                  for i in range(4)], "doc_id long, text string")
+    with staging() as left:
+        found = line_dedup.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.removed) for r in found) == [(i, [0]) for i in (1, 2, 3)]
+    assert left and not [path for path in left if {"prefix", "runs"} & set(
+        spark.read.parquet(path).columns)]
