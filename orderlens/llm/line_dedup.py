@@ -203,14 +203,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     found = repeated_lines(docs.select("doc_id", "text")).select(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "removed")
-    joined = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(
-        found, F.col("doc_id").eqNullSafe(F.col("id"))
-        & (F.xxhash64("text") == F.col("key")), "left")
+    # The row holds the text already; a column of its own would move it twice.
+    joined = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")).join(
+        found, F.col("row.doc_id").eqNullSafe(F.col("id"))
+        & (F.col("text_key") == F.col("key")), "left")
     left = F.array_join(F.filter(
-        F.split("text", "\n"),
+        F.split("row.text", "\n"),
         lambda x, i: ~F.array_contains("removed", i)), "\n")
     done = joined.withColumn("left", F.when(F.col("removed").isNotNull(), left)
-                             .otherwise(F.col("text")))
+                             .otherwise(F.col("row.text")))
     done = done.where(F.col("removed").isNull()
                       | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
