@@ -3,37 +3,29 @@ per-company totals current.
 
 Rows can arrive late and an order can be re-sent; the row that counts is
 the order's earliest load (smallest ``ingest_seq``), whenever it arrives.
-A stateful operator keyed by ``order_id`` remembers, per order, the
-sequence number and the few measures of the row that counts now. When a
-row with a smaller sequence number arrives it emits a retraction of the old
-row and the new row; otherwise it emits nothing. State is checkpointed with
-the stream, so a restart neither loses nor repeats an order, and the result
-does not depend on how the feed is cut into micro-batches.
-
-Each micro-batch then
-
-* upserts the new rows, cleaned, into the order table (latest batch wins
-  per order on read), and
-* adds signed per-company deltas (orders, revenue, slow orders) to the KPI
-  table, one small row per company per batch.
-
-Per-order state grows with the number of distinct orders; on a cluster use
-the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local
-disk instead of the executor heap.
+
+Each micro-batch takes its earliest row of each order and compares it with
+the row that the order table holds. Only rows that are earlier, or of new
+orders, go on. They
+
+* are upserted, cleaned, into the order table (latest batch wins per order
+  on read), and
+* add signed per-company deltas (orders, revenue, slow orders) to the KPI
+  table, one small row per company per batch; a row that is replaced counts
+  with the sign -1.
+
+The checkpoint records which files were read. A batch that runs again after
+a failure sees only the batches before it and replaces its own output, so a
+restart neither loses nor repeats an order, and the result does not depend on
+how the feed is cut into micro-batches. Each batch reads five columns of the
+order table, so large batches cost less than many small ones.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.functions.bands import (delivery_speed_band, distance_band,
                                        order_value_band)
@@ -53,50 +45,31 @@ STREAM_ORDER_COLUMNS = (
     "delivery_partner_rating", "order_value_bucket", "delivery_speed_bucket",
     "distance_bucket", "revenue_per_km")
 
-# Output of the keep-earliest operator: the feed row plus a sign,
-# +1 for the row that now counts and -1 for the row it replaces.
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("sign", T.IntegerType(), False)] + list(ORDER_FEED.fields))
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ingest_seq", T.LongType()),
-    T.StructField("company", T.StringType()),
-    T.StructField("order_value", T.DoubleType()),
-    T.StructField("delivery_time_min", T.DoubleType()),
-])
-
-_FEED_NAMES = [f.name for f in ORDER_FEED.fields]
-
-
-def _keep_earliest(key, pdfs: Iterator[pd.DataFrame], state
-                   ) -> Iterator[pd.DataFrame]:
-    """Per order: emit the new earliest row (and retract the old one) when
-    this batch brings a smaller ingest_seq than the one on record."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    best = rows.loc[rows["ingest_seq"].idxmin()]
-    old = state.get if state.exists else None
-    if old is not None and int(best["ingest_seq"]) >= old[0]:
-        return
-    out = []
-    if old is not None:
-        gone = {c: None for c in _FEED_NAMES}
-        gone.update(order_id=key[0], ingest_seq=old[0], company=old[1],
-                    order_value=old[2], delivery_time_min=old[3])
-        out.append({"sign": -1, **gone})
-    out.append({"sign": 1, **{c: best[c] for c in _FEED_NAMES}})
-    state.update((int(best["ingest_seq"]), best["company"],
-                  None if pd.isna(best["order_value"]) else
-                  float(best["order_value"]),
-                  None if pd.isna(best["delivery_time_min"]) else
-                  float(best["delivery_time_min"])))
-    yield pd.DataFrame(out, columns=["sign", *_FEED_NAMES])
-
-
-def earliest_changes(feed: DataFrame) -> DataFrame:
-    """Signed change stream of the earliest row per order."""
-    return feed.groupBy("order_id").applyInPandasWithState(
-        _keep_earliest, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+# What the KPIs count of an order.
+KPI_COLUMNS = ("company", "order_value", "delivery_time_min")
+
+
+def earliest_rows(feed: DataFrame) -> DataFrame:
+    """The row of each order with the smallest ingest_seq; nulls come last."""
+    return feed.groupBy("order_id").agg(F.min_by(F.struct("*"), F.struct(
+        F.col("ingest_seq").isNull(), "ingest_seq")).alias("row")).select("row.*")
+
+
+def changed_orders(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Those of the cleaned ``rows`` that count from now on, with ``old``: what the
+    KPIs counted for the order before, null for a new order.
+
+    ``stored`` has the batches written before, None if there are none.
+    """
+    if stored is None:
+        return rows.withColumn("old", F.lit(None).cast(
+            rows.select(F.struct(*KPI_COLUMNS).alias("old")).schema["old"].dataType))
+    held = stored.groupBy(F.col("order_id").alias("held_id")).agg(F.max_by(
+        F.struct("ingest_seq", F.struct(*KPI_COLUMNS).alias("old")), "batch_id").alias("held"))
+    seq, before = F.col("ingest_seq"), F.col("held.ingest_seq")
+    return rows.join(held, F.col("order_id").eqNullSafe(F.col("held_id")), "left").where(
+        F.col("held").isNull() | (seq < before) | (before.isNull() & seq.isNotNull())) \
+        .select(*rows.columns, F.col("held.old").alias("old"))
 
 
 def clean_order_rows(rows: DataFrame, brand_alias: DataFrame) -> DataFrame:
@@ -115,14 +88,15 @@ def clean_order_rows(rows: DataFrame, brand_alias: DataFrame) -> DataFrame:
             F.col("delivery_time_min")),
         "distance_bucket": distance_band(F.col("distance_km")),
         "revenue_per_km": rpk.cast(T.DecimalType(10, 2)),
-    }).select(*STREAM_ORDER_COLUMNS)
+    }).select(*STREAM_ORDER_COLUMNS, "ingest_seq")
 
 
-def company_deltas(changes: DataFrame, brand_alias: DataFrame) -> DataFrame:
+def company_deltas(changes: DataFrame) -> DataFrame:
     """Signed per-company changes of orders, revenue and slow orders."""
-    signed = conform_company(changes, brand_alias)
     sign = F.col("sign")
-    return signed.groupBy("company").agg(
+    new = changes.select(F.lit(1).alias("sign"), *KPI_COLUMNS)
+    gone = changes.where("old is not null").select(F.lit(-1).alias("sign"), "old.*")
+    return new.union(gone).groupBy("company").agg(
         F.sum(sign).cast("long").alias("orders"),
         F.sum(F.when(F.col("order_value").isNotNull(),
                      sign * F.col("order_value"))).alias("revenue"),
@@ -141,23 +115,24 @@ def run_order_stream(spark: SparkSession, source: str, brand_alias: DataFrame,
     """Process every feed file now in ``source`` (``availableNow``) and stop.
 
     Running it again later picks up only files that arrived since; the
-    checkpoint under ``out_dir`` records progress and per-order state.
+    checkpoint under ``out_dir`` records progress.
     """
     paths = order_stream_paths(out_dir)
     alias = brand_alias.cache()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.persist()
+        stored = read_batches(batch.sparkSession, paths["orders"]).where(
+            F.col("batch_id") < batch_id) if batch_id else None
+        changes = changed_orders(clean_order_rows(earliest_rows(batch), alias),
+                                 stored).persist()
         try:
-            write_batch(clean_order_rows(changes.where(F.col("sign") == 1),
-                                         alias), paths["orders"], batch_id)
-            write_batch(company_deltas(changes, alias), paths["kpis"],
-                        batch_id)
+            write_batch(changes.drop("old"), paths["orders"], batch_id)
+            write_batch(company_deltas(changes), paths["kpis"], batch_id)
         finally:
             changes.unpersist()
 
     feed = stream_files(spark, ORDER_FEED, source, max_files_per_trigger)
-    query = (earliest_changes(feed).writeStream
+    query = (feed.writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True)
@@ -181,8 +156,3 @@ def read_company_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
         "company", "orders", "revenue", "slow_orders",
         half_up(F.lit(100) * F.col("slow_orders") / F.col("orders"), 2)
         .cast("double").alias("slow_order_pct"))
-
-
-# The state function is shipped by value so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
