@@ -146,6 +146,12 @@ def _lloyd_pass(work: DataFrame, cols: Sequence[str],
     return stats
 
 
+def _means(stats: dict, centres: np.ndarray) -> np.ndarray:
+    """Means of the rows of each centre; a centre without rows stays."""
+    n = stats["n"][:, None]
+    return np.where(n > 0, stats["sum"] / np.maximum(n, 1), centres)
+
+
 def kmeans_fits(work: DataFrame, cols: Sequence[str], ks: Sequence[int],
                 n_init: int, seed: int = 42, tol: float = 0.0) -> list[dict]:
     """Fit k-means for every k in ``ks``, all sharing each data pass. Of ``n_init``
@@ -176,9 +182,7 @@ def _refine(work: DataFrame, cols: Sequence[str], centres: dict[int, np.ndarray]
         nxt = {}
         for m, c in active.items():
             st = stats[m]
-            new = c.copy()
-            filled = st["n"] > 0
-            new[filled] = st["sum"][filled] / st["n"][filled][:, None]
+            new = _means(st, c)
             shift = float(((new - c) ** 2).sum())
             if (shift <= tol if tol > 0
                     else np.allclose(new, c, rtol=0.0, atol=1e-12)):
@@ -225,27 +229,69 @@ def _after_best_move(work: DataFrame, cols: Sequence[str], fit: dict) -> np.ndar
     return moved
 
 
+def _near_borders(work: DataFrame, cols: Sequence[str], centres: np.ndarray, stats: dict,
+                  new: np.ndarray) -> np.ndarray:
+    """Passes from the centres ``new`` over only those rows that can change their cluster.
+
+    ``stats`` has the sums of all rows at ``centres``. While no centre is further than
+    ``reach`` from where it was then, a row that was nearer to its own centre than to any
+    other by twice that keeps it, and counts with the sums alone.
+    """
+    drift = lambda: np.sqrt(((new - centres) ** 2).sum(axis=1)).max()
+    reach = max(10 * drift(), 1e-3 * np.sqrt(stats["sse"] / max(stats["n"].sum(), 1)))
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            dists = np.sqrt(_sq_dists(pdf.to_numpy(dtype=float), centres))
+            dists.sort(axis=1)
+            yield pdf[dists[:, 1] - dists[:, 0] <= 2 * reach + 1e-9]
+
+    rows = work.select(*cols).mapInPandas(near, work.select(*cols).schema).persist()
+    try:
+        own = _lloyd_pass(rows, cols, {0: centres})[0]
+        kept = {x: stats[x] - own[x] for x in ("n", "sum")}
+        while drift() <= reach:
+            own = _lloyd_pass(rows, cols, {0: new})[0]
+            n = kept["n"] + own["n"]
+            means = _means({"n": n, "sum": kept["sum"] + own["sum"]}, new)
+            if np.allclose(means, new, rtol=0.0, atol=1e-12):
+                means = _after_best_move(rows, cols, {"centres": new, "sizes": n})
+                if means is None:
+                    break
+            new = means
+        return new
+    finally:
+        rows.unpersist()
+
+
 def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int,
                   n_init: int = 10, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
     """Cluster rows of ``df`` on ``cols``: returns ``df`` with a ``cluster``
     column and the k x len(cols) centre matrix. Each row's centre is the nearest, and
     no row can change its cluster and lower the sum of squares.
 
-    The feature columns are cached while fitting, so each pass reads them
-    from memory instead of re-running the plan that produced them.
+    The last, small steps of the centres concern few rows. They are found from the rows
+    near a border between clusters, and then confirmed on all rows. The feature columns
+    are cached while fitting, so each pass reads them from memory instead of re-running
+    the plan that produced them.
     """
     work = df.select(*cols).persist()
     try:
-        fit = kmeans_fits(work, cols, [k], n_init, seed)[0]
-        while (moved := _after_best_move(work, cols, fit)) is not None:
-            fit = _refine(work, cols, {0: moved})[0]
+        centres = kmeans_fits(work, cols, [k], n_init, seed, tol=1e-3)[0]["centres"]
+        while True:
+            stats = _lloyd_pass(work, cols, {0: centres})[0]
+            new = _means(stats, centres)
+            if np.allclose(new, centres, rtol=0.0, atol=1e-12):
+                new = _after_best_move(work, cols, {"centres": centres, "sizes": stats["n"]})
+                if new is None:
+                    break
+            centres = new if k == 1 else _near_borders(work, cols, centres, stats, new)
     finally:
         work.unpersist()
-    empty = int((fit["sizes"] == 0).sum())
+    empty = int((stats["n"] == 0).sum())
     if empty:
         log.warning("k-means left %d of %d clusters empty", empty, k)
-    return df.withColumn("cluster", nearest_centre(cols, fit["centres"])), \
-        fit["centres"]
+    return df.withColumn("cluster", nearest_centre(cols, centres)), centres
 
 
 def inertia_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int],

@@ -45,6 +45,23 @@ def test_no_row_can_move_and_lower_the_sum(spark):
         assert total(labels[:i] + [1 - own] + labels[i + 1:]) >= least - 1e-9
 
 
+def test_last_steps_read_only_rows_near_borders(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=(20_000, 2))
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["x", "y"])).repartition(4)
+    rows, one_pass = [], clustering._lloyd_pass
+
+    def counted(work, cols, fits):
+        stats = one_pass(work, cols, fits)
+        rows.append(sum(s["n"].sum() for s in stats.values()))
+        return stats
+
+    monkeypatch.setattr(clustering, "_lloyd_pass", counted)
+    out, centres = kmeans_assign(df, ["x", "y"], 4, n_init=2)
+    got = out.toPandas()
+    assert np.allclose(got.groupby("cluster")[["x", "y"]].mean(), centres, rtol=0, atol=1e-9)
+    assert len(rows) > 15 and sum(rows) < len(rows) * len(x) / 2
+
+
 def test_slow_fits_settle_too(monkeypatch):
     # Centres that start at one end of an even line take hundreds of passes.
     x = np.linspace(0.0, 1.0, 3000)
