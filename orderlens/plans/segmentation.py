@@ -24,6 +24,7 @@ from orderlens.operators.clustering import (covariance_matrix, inertia_by_k,
 from orderlens.operators.impute import scalar_struct
 from orderlens.operators.shares import share_pct
 from orderlens.plans.orders import orders_from
+from orderlens.sources.sinks import stored
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,8 @@ def kmeans_segments_with_centres(orders: DataFrame, k: int = N_CLUSTERS,
                                  n_init: int = 10, seed: int = 42
                                  ) -> DataFrame:
     """Segment rows with their scaled features, cluster and segment label."""
-    scaled = feature_scaling(segment_features(orders))
+    # Stored once: the fit, the labels and the result all read these rows.
+    scaled = feature_scaling(stored(segment_features(orders), "segment-rows"))
     assigned, _ = kmeans_assign(scaled, Z, k, n_init=n_init, seed=seed)
     # Centres in original units are the per-cluster feature means.
     means = assigned.groupBy("cluster").agg(

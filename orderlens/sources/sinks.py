@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import work_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
@@ -24,6 +26,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder, and read back, so that
+    several readers don't repeat the work above it."""
+    path = write_table(df, f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}",
+                       mode="error")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there, on any file system that Spark reads."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
