@@ -9,7 +9,7 @@ the row that the order table holds. Only rows that are earlier, or of new
 orders, go on. They
 
 * are upserted, cleaned, into the order table (latest batch wins per order
-  on read), and
+  on read), each with what the KPIs counted for the order before, and
 * add signed per-company deltas (orders, revenue, slow orders) to the KPI
   table, one small row per company per batch; a row that is replaced counts
   with the sign -1.
@@ -23,7 +23,7 @@ order table, so large batches cost less than many small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +49,21 @@ STREAM_ORDER_COLUMNS = (
 KPI_COLUMNS = ("company", "order_value", "delivery_time_min")
 
 
+def with_key(rows: DataFrame) -> DataFrame:
+    """Add the key of orders, in which a null order_id equals another: two plain columns,
+    so that one shuffle serves the choice of rows and the join."""
+    return rows.withColumns({"id_or_0": F.coalesce("order_id", F.lit(0)),
+                             "no_id": F.col("order_id").isNull()})
+
+
+KEY = ["id_or_0", "no_id"]
+
+
 def earliest_rows(feed: DataFrame) -> DataFrame:
     """The row of each order with the smallest ingest_seq; nulls come last."""
-    return feed.groupBy("order_id").agg(F.min_by(F.struct("*"), F.struct(
-        F.col("ingest_seq").isNull(), "ingest_seq")).alias("row")).select("row.*")
+    first = Window.partitionBy(*KEY).orderBy(F.col("ingest_seq").asc_nulls_last())
+    return with_key(feed).withColumn("nth", F.row_number().over(first)) \
+        .where("nth = 1").drop("nth")
 
 
 def changed_orders(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -62,14 +73,16 @@ def changed_orders(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     ``stored`` has the batches written before, None if there are none.
     """
     if stored is None:
-        return rows.withColumn("old", F.lit(None).cast(
+        return rows.drop(*KEY).withColumn("old", F.lit(None).cast(
             rows.select(F.struct(*KPI_COLUMNS).alias("old")).schema["old"].dataType))
-    held = stored.groupBy(F.col("order_id").alias("held_id")).agg(F.max_by(
-        F.struct("ingest_seq", F.struct(*KPI_COLUMNS).alias("old")), "batch_id").alias("held"))
+    last = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
+    held = with_key(stored.select("order_id", "ingest_seq", "batch_id", *KPI_COLUMNS)) \
+        .withColumn("nth", F.row_number().over(last)).where("nth = 1").select(
+            *KEY, F.struct("ingest_seq", F.struct(*KPI_COLUMNS).alias("old")).alias("held"))
     seq, before = F.col("ingest_seq"), F.col("held.ingest_seq")
-    return rows.join(held, F.col("order_id").eqNullSafe(F.col("held_id")), "left").where(
+    return rows.join(held, KEY, "left").where(
         F.col("held").isNull() | (seq < before) | (before.isNull() & seq.isNotNull())) \
-        .select(*rows.columns, F.col("held.old").alias("old"))
+        .select(*[c for c in rows.columns if c not in KEY], F.col("held.old").alias("old"))
 
 
 def clean_order_rows(rows: DataFrame, brand_alias: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def clean_order_rows(rows: DataFrame, brand_alias: DataFrame) -> DataFrame:
             F.col("delivery_time_min")),
         "distance_bucket": distance_band(F.col("distance_km")),
         "revenue_per_km": rpk.cast(T.DecimalType(10, 2)),
-    }).select(*STREAM_ORDER_COLUMNS, "ingest_seq")
+    }).select(*STREAM_ORDER_COLUMNS, "ingest_seq", *KEY)
 
 
 def company_deltas(changes: DataFrame) -> DataFrame:
@@ -123,13 +136,11 @@ def run_order_stream(spark: SparkSession, source: str, brand_alias: DataFrame,
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = read_batches(batch.sparkSession, paths["orders"]).where(
             F.col("batch_id") < batch_id) if batch_id else None
-        changes = changed_orders(clean_order_rows(earliest_rows(batch), alias),
-                                 stored).persist()
-        try:
-            write_batch(changes.drop("old"), paths["orders"], batch_id)
-            write_batch(company_deltas(changes), paths["kpis"], batch_id)
-        finally:
-            changes.unpersist()
+        changes = changed_orders(clean_order_rows(earliest_rows(batch), alias), stored)
+        write_batch(changes, paths["orders"], batch_id)
+        written = batch.sparkSession.read.schema(changes.schema).parquet(
+            f"{paths['orders']}/batch_id={batch_id}")
+        write_batch(company_deltas(written), paths["kpis"], batch_id)
 
     feed = stream_files(spark, ORDER_FEED, source, max_files_per_trigger)
     query = (feed.writeStream

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import title_case
 from orderlens.sources.tables import ORDER_FEED
 from orderlens.streaming import orders
 
@@ -29,3 +30,17 @@ def test_earlier_rows_that_arrive_later_replace_what_was_counted(spark, scratch)
         ("a", 1, 2.0), ("B", 2, 5.0)}
     # No task runs Python for each order.
     assert "Python" not in orders.earliest_rows(feed)._jdf.queryExecution().toString()
+    # The rows of a batch are shuffled by order once: for their choice and the join.
+    batch = spark.read.parquet(f"{scratch}/in/0").withColumn("batch_id", F.lit(0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = orders.changed_orders(orders.earliest_rows(batch), batch)._jdf.queryExecution()
+    assert plan.executedPlan().toString().count("Exchange hashpartitioning") == 2
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_title_case_of_plain_and_other_names(spark):
+    names = {"new  DELHI ": "New  Delhi ", "": "", "delhi/ncr": "Delhi/Ncr", "ab\ncd": "Ab\nCd",
+             "mal d'kota": "Mal D'Kota", "éCOLE x": "École X", None: None}
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r.name: r.out for r in df.select("name", title_case(F.col("name")).alias("out"))
+            .collect()} == names
