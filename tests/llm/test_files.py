@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from orderlens.llm import packing, token_files, warc
@@ -108,3 +109,15 @@ def test_encoder_equals_the_tokenizer():
     for _, text in ROWS:
         ids = memoryview(encode(text)).cast("I").tolist()
         assert (*ids, 1) in {x[1] for x in encoded(path, 1)}
+
+
+def test_words_are_encoded_as_by_the_whole_tokenizer():
+    for name in ("word_bpe_49k", "byte_bpe_50k"):
+        encoder = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
+        plain = encoder.first.tokenizer
+        for text in ("The end.\nOf it, don't", "a  b \n c", "Été 12 the. the.", "", " x"):
+            want = np.array(plain.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            assert encoder.encode(text) == want.tobytes()
+        # Words of plain letters need the model alone.
+        encoder.first.tokenizer = encoder.later.tokenizer = None
+        assert encoder.encode("Quite plain WORDS")
