@@ -11,6 +11,8 @@ projection are column expressions over the rows.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,8 +55,11 @@ LABEL_DEFAULT = "Price-Sensitive"
 
 def segment_features(orders: DataFrame) -> DataFrame:
     """Complete-case rows: no null key, grouping or feature column."""
-    return orders.select(*SEGMENT_COLUMNS).na.drop(
-        subset=["order_id", "company", "city", "product_category", *FEATURES])
+    # One test per column: Spark drops those of columns that are never null, and with
+    # them the work on columns that the caller doesn't read.
+    return orders.select(*SEGMENT_COLUMNS).where(reduce(and_, [
+        F.col(c).isNotNull()
+        for c in ("order_id", "company", "city", "product_category", *FEATURES)]))
 
 
 def feature_scaling(rows: DataFrame) -> DataFrame:
@@ -84,7 +89,8 @@ def kmeans_segments_with_centres(orders: DataFrame, k: int = N_CLUSTERS,
                                  ) -> DataFrame:
     """Segment rows with their scaled features, cluster and segment label."""
     # Stored once: the fit, the labels and the result all read these rows.
-    scaled = feature_scaling(stored(segment_features(orders), "segment-rows"))
+    scaled = feature_scaling(stored(
+        segment_features(orders).select("order_id", "company", *FEATURES), "segment-rows"))
     assigned, _ = kmeans_assign(scaled, Z, k, n_init=n_init, seed=seed)
     # Centres in original units are the per-cluster feature means.
     means = assigned.groupBy("cluster").agg(
