@@ -45,8 +45,8 @@ def nearest_centre(cols: Sequence[str], centres: np.ndarray) -> Column:
     for j, c in enumerate(centres):
         d = None
         for col, v in zip(cols, c):
-            term = F.pow(F.col(col) - F.lit(float(v)), 2)
-            d = term if d is None else d + term
+            off = F.col(col) - F.lit(float(v))
+            d = off * off if d is None else d + off * off
         dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
     return F.array_min(F.array(*dists))["j"]
 

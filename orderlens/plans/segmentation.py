@@ -62,14 +62,18 @@ def segment_features(orders: DataFrame) -> DataFrame:
         for c in ("order_id", "company", "city", "product_category", *FEATURES)]))
 
 
-def feature_scaling(rows: DataFrame) -> DataFrame:
+def scaling_stats(rows: DataFrame) -> DataFrame:
+    """One row with the mean and population std of each feature."""
+    return rows.agg(*[F.avg(F.col(f).cast("double")).alias(f"m_{f}")
+                      for f in FEATURES],
+                    *[F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")
+                      for f in FEATURES])
+
+
+def feature_scaling(rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """z = (x - mean) / population std over all segment rows; a constant
-    feature gives 0."""
-    stats = rows.agg(*[F.avg(F.col(f).cast("double")).alias(f"m_{f}")
-                       for f in FEATURES],
-                     *[F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")
-                       for f in FEATURES])
-    s = scalar_struct(stats)
+    feature gives 0. ``stats`` has the ``scaling_stats`` if they are known."""
+    s = scalar_struct(scaling_stats(rows) if stats is None else stats)
     z = {f"z_{f}": F.when(s[f"s_{f}"] > 0, (F.col(f).cast("double")
                                              - s[f"m_{f}"]) / s[f"s_{f}"])
          .otherwise(F.lit(0.0)) for f in FEATURES}
@@ -89,8 +93,11 @@ def kmeans_segments_with_centres(orders: DataFrame, k: int = N_CLUSTERS,
                                  ) -> DataFrame:
     """Segment rows with their scaled features, cluster and segment label."""
     # Stored once: the fit, the labels and the result all read these rows.
-    scaled = feature_scaling(stored(
-        segment_features(orders).select("order_id", "company", *FEATURES), "segment-rows"))
+    rows = stored(segment_features(orders).select("order_id", "company", *FEATURES),
+                  "segment-rows")
+    stats = scaling_stats(rows)
+    scaled = feature_scaling(
+        rows, orders.sparkSession.createDataFrame(stats.collect(), stats.schema))
     assigned, _ = kmeans_assign(scaled, Z, k, n_init=n_init, seed=seed)
     # Centres in original units are the per-cluster feature means.
     means = assigned.groupBy("cluster").agg(
