@@ -25,7 +25,8 @@ from orderlens.llm.common import read_corpus, remove_staged, staged, staging
 from orderlens.llm.linking import settle
 
 GRAM = 5
-SPACE = r"[\x20\x09-\x0D]+"
+#: White space beside the plain space, at which words end too.
+SPACES = "\t\x0b\x0c\r"
 #: Runs are counted in this many buckets, which tells common runs from rare.
 BUCKETS = 4096
 #: Documents whose lines are read again are taken in this many shares.
@@ -33,26 +34,46 @@ SHARES = 4
 PLACE = ("doc_id", "text_key", "line")
 
 
+def _words(line: Column) -> Column:
+    """Hashes of the words of a line from ``_lines``, in order."""
+    # Each word is hashed once here, not once for every run that it stands in.
+    return F.array_remove(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)),
+                          F.xxhash64(F.lit("")))
+
+
+def _run(words: Column, first: Column, at: Column) -> Column:
+    """Hash of the run of ``GRAM`` words that ``first``, at place ``at``, begins.
+
+    Words past the end of a short line are null, which leaves a hash as it is.
+    """
+    return F.xxhash64(first, *[F.get(words, at + k) for k in range(1, GRAM)])
+
+
 def _runs(line: Column) -> Column:
     """Hashes of the distinct runs of ``GRAM`` words, or of all if fewer."""
-    words = F.array_remove(F.split(F.lower(line), SPACE), "")
-    # A lambda over a one-element array names the words once for all runs. Words
-    # past the end of a short line are null, which leaves a hash as it is.
-    runs = F.transform(F.array(words), lambda w: F.transform(
+    # A lambda over a one-element array names the words once for all runs.
+    runs = F.transform(F.array(_words(line)), lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - GRAM + 1, F.least(F.size(w), F.lit(1)))),
-        lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, GRAM)])))
+        lambda x, i: _run(w, x, i)))
     return F.array_distinct(F.get(runs, F.lit(0)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line of each text, numbered from 0."""
+    """Each line of each text, numbered from 0, in lower case with plain spaces."""
+    # Splitting at one plain character is much faster than at a pattern.
+    text = reduce(lambda x, space: F.replace(x, F.lit(space), F.lit(" ")), SPACES,
+                  F.lower("text"))
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                       F.posexplode(F.split("text", "\n")).alias("line", "words"))
+                       F.posexplode(F.split(text, "\n")).alias("line", "words"))
 
 
 def rarity(docs: DataFrame) -> Column:
     """Array with the rank of each bucket of runs, rarest first."""
-    runs = _lines(docs).select(F.explode(_runs(F.col("words"))).alias("run"))
+    # Rows of single runs are hashed in compiled code, which arrays of them are not.
+    runs = _lines(docs).select(_words(F.col("words")).alias("words")).select(
+        "words", F.posexplode("words").alias("at", "first")).where(
+        (F.col("at") == 0) | (F.col("at") <= F.size("words") - GRAM)).select(
+        _run(F.col("words"), F.col("first"), F.col("at")).alias("run"))
     counts = runs.groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket")).count()
     # BUCKETS rows at most, at any size of the corpus.
     found = {x["bucket"]: x["count"] for x in counts.collect()}

@@ -96,6 +96,16 @@ def test_short_lines_repeat_only_as_a_whole(spark):
     assert got == {2: [0], 3: [0, 3], 4: [0]}
 
 
+def test_words_end_at_any_white_space(spark):
+    line = words(21, 9)
+    docs = spark.createDataFrame(
+        [(0, " ".join(line))] + [(1 + i, f" {space.join(line).upper()}{space}\n{space}")
+                                 for i, space in enumerate(["\t", "\x0b", "\x0c", "\r", "  "])]
+        + [(9, "\xa0".join(line))], "doc_id long, text string")
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {i: [0] for i in range(1, 6)}
+
+
 def test_leaks_with_changed_words_are_found():
     question, answer = words(11, 20), words(12, 7)
     index = decontaminate.ItemIndex(
